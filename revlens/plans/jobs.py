@@ -485,3 +485,103 @@ def contract_report_from(w: Warehouse) -> DataFrame:
 
 def contract_report(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of) -> DataFrame:
     return _out("contract_report", contract_report_from(Warehouse(spark, tables_dir, as_of)))
+
+
+# ---------------------------------------------------------------- forecast
+class ForecastRun:
+    """Snapshots, labelled features and the fitted win model, built once per run.
+
+    The labelled feature table feeds fitting, scoring and every metric, so it
+    is checkpointed to the shared folder once instead of being recomputed.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, dates=None, horizon_days: int = DEFAULTS.horizon_days):
+        from revlens.operators import forecast as fc
+        from revlens.session import checkpoint_dir
+
+        checkpoint_dir(spark)
+        self.w = Warehouse(spark, tables_dir)
+        w = self.w
+        word = staging.classify_accounts(w.accounts_clean, match="word")
+        self.snapshots = fc.forecast_deal_snapshots(w.opportunities, w.history, word, dates)
+        feats = fc.snapshot_features(self.snapshots, w.history, w.accounts_clean, w.fx, dates)
+        self.features = fc.label_wins(feats, horizon_days).checkpoint(eager=True)
+        self._model = None
+
+    def split(self, name: str) -> DataFrame:
+        return self.features.filter(F.col("split") == name)
+
+    @property
+    def model(self):
+        from revlens.operators.forecast import WinModel
+        if self._model is None:
+            self._model = WinModel(self.split("train"))
+        return self._model
+
+    def scored(self, name: str) -> DataFrame:
+        return self.model.score(self.split(name))
+
+
+def forecast_deal_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from revlens.operators import forecast as fc
+    w = Warehouse(spark, tables_dir)
+    word = staging.classify_accounts(w.accounts_clean, match="word")
+    return _out("forecast_deal_snapshots", fc.forecast_deal_snapshots(w.opportunities, w.history, word))
+
+
+def snapshot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _out("snapshot_features", ForecastRun(spark, tables_dir).features)
+
+
+def label_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _out("label_wins", ForecastRun(spark, tables_dir).features)
+
+
+def prepare_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model inputs of every snapshot row, with statistics fitted on training rows."""
+    run = ForecastRun(spark, tables_dir)
+    return run.model.features(run.features).select(
+        "snapshot_date", "split", "opportunity_id", F.col("won_92d").cast("int").alias("label"), "feature_vector")
+
+
+def fit_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fitted intercept and coefficients of the win model, one row per feature."""
+    return ForecastRun(spark, tables_dir).model.coefficients()
+
+
+def score_open_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from revlens.operators import forecast as fc
+    run = ForecastRun(spark, tables_dir)
+    return _out("score_open_deals", fc.scored_deals(run.model, run.split("current")))
+
+
+def forecast_backtest_from(run: ForecastRun) -> DataFrame:
+    from revlens.operators import forecast as fc
+    current = fc.scored_deals(run.model, run.split("current"))
+    return fc.forecast_backtest(run.scored("holdout"), current, run.model.training_rows)
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _out("forecast_backtest", forecast_backtest_from(ForecastRun(spark, tables_dir)))
+
+
+def bookings_interval(spark: SparkSession, tables_dir: str, trials: int = DEFAULTS.trials,
+                      seed: int = DEFAULTS.seed) -> DataFrame:
+    from revlens.operators import forecast as fc
+    run = ForecastRun(spark, tables_dir)
+    return _out("bookings_interval", fc.bookings_interval(run.scored("current"), trials, seed))
+
+
+def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from revlens.operators import forecast as fc
+    return _out("roc_auc", fc.roc_auc(ForecastRun(spark, tables_dir).scored("holdout")))
+
+
+def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from revlens.operators import forecast as fc
+    return _out("average_precision", fc.average_precision(ForecastRun(spark, tables_dir).scored("holdout")))
+
+
+def brier_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from revlens.operators import forecast as fc
+    return _out("brier_score", fc.brier_score(ForecastRun(spark, tables_dir).scored("holdout")))

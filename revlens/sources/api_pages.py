@@ -2,25 +2,19 @@
 
 An extract is a chain of requests: it starts at `<extract_id>/cursor_001.json`;
 after a success the next request is `next_cursor + '.json'`, after an error
-response it is the `retry_url`. Chains are walked with pointer doubling: the
-table of 2^j-step successors is squared each round, so a chain of up to
-`max_requests` requests is resolved in log2(max_requests) distributed joins,
-whatever the number of extracts.
+response it is the `retry_url`. Items are flattened only from the successful
+responses that lie on a chain, with their chain position and array index as
+the arrival order.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from revlens.config import DEFAULTS
 from revlens.functions import clean_text
-from revlens.session import checkpoint_dir
-
-_MISSING = "\u0000missing:"
 
 
 def _is_error(c_status="status", c_error="error"):
@@ -34,71 +28,84 @@ def response_headers(pages: DataFrame) -> DataFrame:
     return pages.select("extract_id", "request", "status", "error", "page", nxt.alias("next_request"))
 
 
-def resolve_cursor_chain(pages: DataFrame, max_requests: int = DEFAULTS.max_requests) -> DataFrame:
+CHAIN_SCHEMA = "extract_id string, chain_position int, request string, status int, next_request string"
+CHECKED_SCHEMA = CHAIN_SCHEMA + ", chain_complete boolean, chain_problem string"
+CHAIN_SCHEMA_COLUMNS = ["extract_id", "chain_position", "request", "status", "next_request"]
+
+
+def _chain_walker(max_requests: int, strict: bool = True):
+    """Per-extract walk over that extract's response headers (request -> next request).
+
+    Strict walks raise on a broken chain; lenient walks return the requests
+    walked so far, marked incomplete, with the problem stated.
+    """
+    import pandas as pd
+
+    def walk(headers: "pd.DataFrame") -> "pd.DataFrame":
+        extract = headers["extract_id"].iloc[0]
+        nxt = dict(zip(headers["request"], headers["next_request"]))
+        status = dict(zip(headers["request"], headers["status"]))
+        rows, cur, pos, problem = [], f"{extract}/cursor_001.json", 1, None
+        while cur is not None:
+            if pos > max_requests:
+                problem = f"health extract {extract} needs more than {max_requests} requests"
+            elif cur not in nxt:
+                problem = f"health extract {extract} names request {cur}, which was never landed"
+            if problem:
+                if strict:
+                    raise RuntimeError(problem)
+                break
+            follow = nxt[cur] if isinstance(nxt[cur], str) else None
+            rows.append((extract, pos, cur, int(status[cur]), follow))
+            cur, pos = follow, pos + 1
+        cols = ["extract_id", "chain_position", "request", "status", "next_request"]
+        out = pd.DataFrame(rows, columns=cols)
+        if not strict:
+            out["chain_complete"] = problem is None
+            out["chain_problem"] = problem
+        return out
+
+    return walk
+
+
+def resolve_cursor_chain(pages: DataFrame, max_requests: int = DEFAULTS.max_requests,
+                         landed_per_extract: int | None = None) -> DataFrame:
     """One row per request on each extract's chain, in chain order.
 
     Columns: extract_id, chain_position (1-based), request, status,
-    next_request. Responses that are off every chain are ignored. A chain
-    longer than `max_requests`, or one that names a request that was never
-    landed, makes the job fail when it runs.
+    next_request. Responses off every chain are ignored. A chain longer than
+    `max_requests`, or one naming a request that was never landed, fails the
+    job when it runs.
+
+    Chains are independent and each is bounded by `max_requests`, so the
+    walk runs per extract over that extract's response headers only (four
+    short strings per response, never the results). The header group is
+    itself bounded: an extract that landed more than `landed_per_extract`
+    responses (default 4 x max_requests) fails before any group is built.
+    """
+    bound = landed_per_extract or 4 * max_requests
+    heads = response_headers(pages).select("extract_id", "request", "status", "next_request")
+    n = F.count(F.lit(1)).over(Window.partitionBy("extract_id"))
+    guarded = heads.withColumn("request", F.when(n > bound, F.raise_error(F.concat(
+        F.lit("health extract "), F.col("extract_id"), F.lit(f" landed more than {bound} responses"))).cast("string"))
+        .otherwise(F.col("request")))
+    return guarded.groupBy("extract_id").applyInPandas(_chain_walker(max_requests), CHAIN_SCHEMA)
+
+
+def check_cursor_chains(pages: DataFrame, max_requests: int = DEFAULTS.max_requests,
+                        landed_per_extract: int | None = None) -> DataFrame:
+    """Like `resolve_cursor_chain`, but a broken chain is reported instead of failing.
+
+    Adds `chain_complete` and `chain_problem`; a broken chain keeps the
+    requests walked before the problem so they can still be logged.
     """
-    spark = pages.sparkSession
-    checkpoint_dir(spark)
+    bound = landed_per_extract or 4 * max_requests
     heads = response_headers(pages).select("extract_id", "request", "status", "next_request")
-    # Requests that are named but were never landed become terminal placeholder nodes.
-    landed = heads.select("extract_id", "request")
-    named = heads.filter(F.col("next_request").isNotNull()).select(
-        "extract_id", F.col("next_request").alias("request"))
-    starts = (pages.select("extract_id").distinct()
-              .select("extract_id", F.concat("extract_id", F.lit("/cursor_001.json")).alias("request")))
-    missing = (named.unionByName(starts).join(landed, ["extract_id", "request"], "left_anti").distinct()
-               .select("extract_id", F.concat(F.lit(_MISSING), "request").alias("node"),
-                       F.lit(None).cast("string").alias("target")))
-    # hop table J_0: node -> its successor (a placeholder when the successor is missing)
-    succ = (heads.alias("h")
-            .join(landed.withColumnRenamed("request", "next_request").withColumn("ok", F.lit(True)),
-                  ["extract_id", "next_request"], "left")
-            .select("extract_id", F.col("request").alias("node"),
-                    F.when(F.col("next_request").isNull(), None)
-                    .when(F.col("ok"), F.col("next_request"))
-                    .otherwise(F.concat(F.lit(_MISSING), F.col("next_request"))).alias("target")))
-    hop = succ.unionByName(missing)
-    rounds = max(1, math.ceil(math.log2(max_requests + 1)))
-    hops = [hop]
-    for _ in range(rounds - 1):
-        a = hops[-1].alias("a")
-        b = hops[-1].alias("b")
-        nxt = (a.join(b, (F.col("a.extract_id") == F.col("b.extract_id")) & (F.col("a.target") == F.col("b.node")), "left")
-               .select(F.col("a.extract_id").alias("extract_id"), F.col("a.node").alias("node"),
-                       F.col("b.target").alias("target")))
-        hops.append(nxt.checkpoint(eager=True))
-    # positions 1 .. 2^rounds from each start; walk bit by bit
-    span = 2 ** rounds
-    start_nodes = (starts.join(landed.withColumn("ok", F.lit(True)), ["extract_id", "request"], "left")
-                   .select("extract_id", F.when(F.col("ok"), F.col("request"))
-                           .otherwise(F.concat(F.lit(_MISSING), F.col("request"))).alias("node")))
-    walk = start_nodes.select("extract_id", "node", F.explode(F.sequence(F.lit(0), F.lit(span - 1))).alias("step"))
-    for j, h in enumerate(hops):
-        moving = ((F.col("w.step").bitwiseAND(F.lit(1 << j))) != 0)
-        walk = (walk.alias("w")
-                .join(h.alias("h"), moving & (F.col("w.extract_id") == F.col("h.extract_id"))
-                      & (F.col("w.node") == F.col("h.node")), "left")
-                .select(F.col("w.extract_id").alias("extract_id"), F.col("w.step").alias("step"),
-                        F.when(moving, F.col("h.target")).otherwise(F.col("w.node")).alias("node"))
-                .filter(F.col("node").isNotNull()))
-    walk = walk.select("extract_id", (F.col("step") + 1).alias("chain_position"), "node")
-    bad = (F.max(F.when((F.col("chain_position") > max_requests) | F.col("node").startswith(_MISSING), 1)
-                 .otherwise(0)).over(Window.partitionBy("extract_id")))
-    walk = walk.withColumn("bad", bad)
-    checked = walk.withColumn(
-        "chain_position",
-        F.when(F.col("bad") == 1, F.raise_error(F.concat(
-            F.lit("health extract "), F.col("extract_id"),
-            F.lit(f" has a missing page or more than {max_requests} requests"))).cast("int"))
-        .otherwise(F.col("chain_position").cast("int")))
-    h = heads.withColumnRenamed("request", "node")
-    return (checked.drop("bad").join(h, ["extract_id", "node"])
-            .select("extract_id", "chain_position", F.col("node").alias("request"), "status", "next_request"))
+    n = F.count(F.lit(1)).over(Window.partitionBy("extract_id"))
+    guarded = heads.withColumn("request", F.when(n > bound, F.raise_error(F.concat(
+        F.lit("health extract "), F.col("extract_id"), F.lit(f" landed more than {bound} responses"))).cast("string"))
+        .otherwise(F.col("request")))
+    return guarded.groupBy("extract_id").applyInPandas(_chain_walker(max_requests, strict=False), CHECKED_SCHEMA)
 
 
 def flatten_health_pages(pages: DataFrame, chain: DataFrame | None = None,

@@ -1,0 +1,14 @@
+-- Accounts flagged internal/test and commercial, substring matching.
+WITH acc0 AS (
+  SELECT trim(account_id, ' ' || chr(9) || chr(13) || chr(10)) AS account_id, trim(account_name, ' ' || chr(9) || chr(13) || chr(10)) AS account_name, lower(trim(domain, ' ' || chr(9) || chr(13) || chr(10))) AS domain,
+         nullif(trim(region, ' ' || chr(9) || chr(13) || chr(10)), '') AS region, nullif(trim(segment, ' ' || chr(9) || chr(13) || chr(10)), '') AS segment, nullif(trim(industry, ' ' || chr(9) || chr(13) || chr(10)), '') AS industry,
+         nullif(trim(owner_user_id, ' ' || chr(9) || chr(13) || chr(10)), '') AS owner_user_id, created_at, coalesce(lower(trim(is_deleted, ' ' || chr(9) || chr(13) || chr(10))) = 'true', false) AS is_deleted,
+         nullif(trim(parent_account_id, ' ' || chr(9) || chr(13) || chr(10)), '') AS parent_account_id, nullif(trim(billing_currency, ' ' || chr(9) || chr(13) || chr(10)), '') AS billing_currency
+  FROM crm_accounts),
+acc AS (
+  SELECT *, NOT is_deleted AND NOT is_internal_test AS is_commercial_account
+  FROM (SELECT *, (domain IN ('example.test', 'corp.example.com')
+                   OR lower(account_name) LIKE '%test%' OR lower(account_name) LIKE '%demo%'
+                   OR lower(account_name) LIKE '%do not use%' OR lower(account_name) LIKE '%internal%') AS is_internal_test
+        FROM acc0))
+SELECT account_id, account_name, domain, is_deleted, is_internal_test, is_commercial_account FROM acc

@@ -41,9 +41,9 @@ def warehouse_build(spark: SparkSession, tables_dir: str, out_dir: str | None =
     w = Warehouse(spark, os.path.join(out, "raw"), as_of)
     t = {}
 
-    def publish(name: str, df: DataFrame, partition_by=None) -> None:
+    def publish(name: str, df: DataFrame, partition_by=None, spread_by=None) -> None:
         path = os.path.join(out, name)
-        sinks.write_table(df, path, partition_by)
+        sinks.write_table(df, path, partition_by, spread_by)
         t[name] = path
 
     publish("stg_accounts", w.accounts)
@@ -52,7 +52,7 @@ def warehouse_build(spark: SparkSession, tables_dir: str, out_dir: str | None =
     publish("stg_stage_history", w.history)
     publish("stg_fx_rates", w.fx)
     publish("fct_subscription_terms", conform(w.terms, SCHEMAS["effective_terms"]))
-    publish("stg_usage_events", conform(w.events, SCHEMAS["dedupe_events"]), ["event_date"])
+    publish("stg_usage_events", conform(w.events, SCHEMAS["dedupe_events"]), ["event_date"], ["event_id"])
     publish("fct_cs_health", conform(w.health, SCHEMAS["dedupe_health"]))
     # downstream marts read the published tables, not the raw plan
     terms = spark.read.parquet(t["fct_subscription_terms"])

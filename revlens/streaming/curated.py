@@ -27,7 +27,7 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        df.repartitionByRange(*partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

@@ -29,6 +29,25 @@ def _union(rows: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def blank_count(key: str):
+    """Violation count expression: key NULL or empty after trimming."""
+    k = clean_text(key)
+    return F.count_if(k.isNull() | (F.length(k) == 0))
+
+
+def surplus_count(keys: Sequence[str]):
+    """Violation count expression: rows minus distinct non-NULL keys."""
+    return F.count(F.lit(1)) - F.countDistinct(*[F.col(k) for k in keys])
+
+
+def table_checks(df: DataFrame, checks: dict) -> DataFrame:
+    """Several checks of one table from a single aggregate (one scan), one row per check."""
+    names = list(checks)
+    agg = df.agg(*[F.coalesce(checks[n], F.lit(0)).cast("bigint").alias(f"c{i}") for i, n in enumerate(names)])
+    pairs = ", ".join(f"'{n}', c{i}" for i, n in enumerate(names))
+    return agg.selectExpr(f"stack({len(names)}, {pairs}) as (check_name, violations)")
+
+
 def check_not_blank(df: DataFrame, key: str, name: str) -> DataFrame:
     """Rows whose key is NULL or empty after trimming."""
     k = clean_text(key)

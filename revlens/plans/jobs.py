@@ -383,29 +383,63 @@ def audit_report(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as
 
 
 # ---------------------------------------------------------------- table contracts
-def _not_blank(w: Warehouse) -> list:
+def _per_table(w: Warehouse) -> list:
+    """(table, {check name: violation expression}) for every check that reads one staged table."""
+    def won_bad():
+        st = F.col("stage_name")
+        return F.count_if(F.col("is_won") & (~F.col("is_closed") | (st != "5-Closed Won") | st.isNull()))
+
+    def lost_bad():
+        st = F.col("stage_name")
+        return F.count_if(F.col("is_closed") & ~F.col("is_won") & ((st != "6-Closed Lost") | st.isNull()))
+
+    late = F.count_if(~F.col("is_future_event") & (F.to_date("event_ts") > F.lit(w.as_of)))
     return [
-        checks.check_not_blank(w.accounts_clean, "account_id", "accounts_key_not_null"),
-        checks.check_not_blank(w.users, "user_id", "users_key_not_null"),
-        checks.check_not_blank(w.opportunities, "opportunity_id", "opportunities_key_not_null"),
-        checks.check_not_blank(w.subscriptions, "subscription_id", "subscriptions_key_not_null"),
-        checks.check_not_blank(w.history, "history_id", "history_key_not_null"),
-        checks.check_not_blank(w.events, "event_id", "usage_event_key_not_null"),
-        checks.check_not_blank(w.health, "snapshot_id", "cs_snapshot_key_not_null"),
+        (w.accounts_clean, {"accounts_key_not_null": checks.blank_count("account_id"),
+                            "accounts_unique_key": checks.surplus_count(["account_id"])}),
+        (w.users, {"users_key_not_null": checks.blank_count("user_id"),
+                   "users_unique_key": checks.surplus_count(["user_id"])}),
+        (w.opportunities, {"opportunities_key_not_null": checks.blank_count("opportunity_id"),
+                           "opportunities_unique_key": checks.surplus_count(["opportunity_id"]),
+                           "closed_won_flag_stage_consistency": won_bad(),
+                           "closed_lost_flag_stage_consistency": lost_bad()}),
+        (w.subscriptions, {"subscriptions_key_not_null": checks.blank_count("subscription_id"),
+                           "subscriptions_unique_key": checks.surplus_count(["subscription_id"]),
+                           "subscription_positive_arr": F.count_if(F.col("arr") <= 0)}),
+        (w.history, {"history_key_not_null": checks.blank_count("history_id"),
+                     "stage_history_unique_key": checks.surplus_count(["history_id"])}),
+        (w.fx, {"fx_unique_key": checks.surplus_count(["rate_date", "currency"])}),
+        (w.events, {"usage_event_key_not_null": checks.blank_count("event_id"),
+                    "usage_deduped_event_key": checks.surplus_count(["event_id"]),
+                    "curated_usage_respects_asof": late}),
+        (w.health, {"cs_snapshot_key_not_null": checks.blank_count("snapshot_id"),
+                    "cs_deduped_snapshot_key": checks.surplus_count(["snapshot_id"])}),
+        (w.terms, {"subscription_valid_effective_interval":
+                   F.count_if(F.col("effective_end_date") <= F.col("term_start_date"))}),
     ]
 
 
+def _checks_named(w: Warehouse, names: list[str]) -> list:
+    out = []
+    for df, exprs in _per_table(w):
+        chosen = {n: e for n, e in exprs.items() if n in names}
+        if chosen:
+            out.append(checks.table_checks(df, chosen))
+    return out
+
+
+NOT_BLANK = ["accounts_key_not_null", "users_key_not_null", "opportunities_key_not_null", "subscriptions_key_not_null",
+             "history_key_not_null", "usage_event_key_not_null", "cs_snapshot_key_not_null"]
+UNIQUE = ["accounts_unique_key", "users_unique_key", "opportunities_unique_key", "subscriptions_unique_key",
+          "stage_history_unique_key", "fx_unique_key", "usage_deduped_event_key", "cs_deduped_snapshot_key"]
+
+
+def _not_blank(w: Warehouse) -> list:
+    return _checks_named(w, NOT_BLANK)
+
+
 def _unique(w: Warehouse) -> list:
-    return [
-        checks.check_unique(w.accounts_clean, ["account_id"], "accounts_unique_key"),
-        checks.check_unique(w.users, ["user_id"], "users_unique_key"),
-        checks.check_unique(w.opportunities, ["opportunity_id"], "opportunities_unique_key"),
-        checks.check_unique(w.subscriptions, ["subscription_id"], "subscriptions_unique_key"),
-        checks.check_unique(w.history, ["history_id"], "stage_history_unique_key"),
-        checks.check_unique(w.fx, ["rate_date", "currency"], "fx_unique_key"),
-        checks.check_unique(w.events, ["event_id"], "usage_deduped_event_key"),
-        checks.check_unique(w.health, ["snapshot_id"], "cs_deduped_snapshot_key"),
-    ]
+    return _checks_named(w, UNIQUE)
 
 
 def _foreign(w: Warehouse) -> list:
@@ -422,18 +456,21 @@ def _foreign(w: Warehouse) -> list:
     ]
 
 
-def _value_range(w: Warehouse) -> list:
+def _derived_ranges(w: Warehouse) -> list:
     monthly = revenue.arr_account_monthly(w.terms, w.fx)
     return [
-        checks.check_value_range(w.subscriptions, F.col("arr") <= 0, "subscription_positive_arr"),
         checks.check_value_range(monthly, F.col("arr_usd") < 0, "arr_snapshot_nonnegative"),
         checks.check_value_range(w.headline, ~F.coalesce(F.col("active_arr_usd") > 0, F.lit(False)),
                                  "headline_active_arr_positive"),
     ]
 
 
+def _value_range(w: Warehouse) -> list:
+    return _checks_named(w, ["subscription_positive_arr"]) + _derived_ranges(w)
+
+
 def _outcome(w: Warehouse) -> list:
-    return [checks.check_outcome_flags(w.opportunities)]
+    return _checks_named(w, ["closed_won_flag_stage_consistency", "closed_lost_flag_stage_consistency"])
 
 
 def _reconciles(w: Warehouse) -> list:
@@ -457,7 +494,8 @@ def check_value_range(spark, tables_dir):
 
 
 def check_valid_interval(spark, tables_dir):
-    return _out("check_valid_interval", checks.check_valid_interval(Warehouse(spark, tables_dir).terms))
+    w = Warehouse(spark, tables_dir)
+    return _out("check_valid_interval", checks._union(_checks_named(w, ["subscription_valid_effective_interval"])))
 
 
 def check_no_overlap(spark, tables_dir):
@@ -465,7 +503,8 @@ def check_no_overlap(spark, tables_dir):
 
 
 def check_cutoff(spark, tables_dir, as_of: date = DEFAULTS.as_of):
-    return _out("check_cutoff", checks.check_cutoff(Warehouse(spark, tables_dir, as_of).events, as_of))
+    w = Warehouse(spark, tables_dir, as_of)
+    return _out("check_cutoff", checks._union(_checks_named(w, ["curated_usage_respects_asof"])))
 
 
 def check_outcome_flags(spark, tables_dir):
@@ -477,9 +516,9 @@ def check_reconciles(spark, tables_dir):
 
 
 def contract_report_from(w: Warehouse) -> DataFrame:
-    rows = (_not_blank(w) + _unique(w) + _foreign(w) + _value_range(w)
-            + [checks.check_valid_interval(w.terms), checks.check_no_overlap(w.terms), checks.check_cutoff(w.events, w.as_of)]
-            + _outcome(w) + _reconciles(w))
+    """All 32 table contracts; checks of one staged table share a single scan."""
+    per_table = [checks.table_checks(df, exprs) for df, exprs in _per_table(w)]
+    rows = per_table + _foreign(w) + _derived_ranges(w) + [checks.check_no_overlap(w.terms)] + _reconciles(w)
     return checks.contract_report(rows)
 
 

@@ -1,10 +1,10 @@
 """Account hierarchy, the account dimension and parent-child ARR views.
 
 The hierarchy is a parent-pointer forest. It is resolved top-down with a
-frontier join per level: only the newest level is joined to the children,
-which are partitioned by parent id once and checkpointed so each level
-shuffles just the frontier. The loop ends when a level adds no account;
-only that count returns to the driver.
+frontier join per level: only the newest level is joined to the child edges.
+Edges and each level are checkpointed to the shared checkpoint folder, so the
+lineage never grows with depth. The loop ends when a level adds no account;
+only that emptiness test returns to the driver.
 """
 
 from __future__ import annotations
@@ -17,16 +17,14 @@ from revlens.session import checkpoint_dir
 PATH_SEP = " > "
 
 
-def _placed(accounts: DataFrame, checkpoint_every: int = 1) -> DataFrame:
+def _placed(accounts: DataFrame) -> DataFrame:
     """Placed accounts with root, depth and the id path as an array."""
-    spark = accounts.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(accounts.sparkSession)
     nodes = accounts.select("account_id", "parent_account_id")
     level = nodes.filter(F.col("parent_account_id").isNull()).select(
         "account_id", F.col("account_id").alias("root_account_id"),
         F.lit(0).alias("hierarchy_depth"), F.array("account_id").alias("path_ids"))
-    children = (nodes.filter(F.col("parent_account_id").isNotNull())
-                .repartition("parent_account_id").checkpoint(eager=True))
+    children = nodes.filter(F.col("parent_account_id").isNotNull()).checkpoint(eager=True)
     levels = [level.checkpoint(eager=True)]
     depth = 0
     while True:
@@ -36,7 +34,7 @@ def _placed(accounts: DataFrame, checkpoint_every: int = 1) -> DataFrame:
                .filter(~F.array_contains("path_ids", F.col("account_id")))
                .select("account_id", "root_account_id", F.lit(depth).alias("hierarchy_depth"),
                        F.concat("path_ids", F.array("account_id")).alias("path_ids")))
-        nxt = nxt.checkpoint(eager=True) if depth % checkpoint_every == 0 else nxt.cache()
+        nxt = nxt.checkpoint(eager=True)
         if nxt.isEmpty():
             break
         levels.append(nxt)

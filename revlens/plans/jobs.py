@@ -531,20 +531,19 @@ class ForecastRun:
     """Snapshots, labelled features and the fitted win model, built once per run.
 
     The labelled feature table feeds fitting, scoring and every metric, so it
-    is checkpointed to the shared folder once instead of being recomputed.
+    is written once to the shared checkpoint folder instead of being recomputed.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, dates=None, horizon_days: int = DEFAULTS.horizon_days):
         from revlens.operators import forecast as fc
-        from revlens.session import checkpoint_dir
+        from revlens.session import materialize
 
-        checkpoint_dir(spark)
         self.w = Warehouse(spark, tables_dir)
         w = self.w
         word = staging.classify_accounts(w.accounts_clean, match="word")
         self.snapshots = fc.forecast_deal_snapshots(w.opportunities, w.history, word, dates)
         feats = fc.snapshot_features(self.snapshots, w.history, w.accounts_clean, w.fx, dates)
-        self.features = fc.label_wins(feats, horizon_days).checkpoint(eager=True)
+        self.features = materialize(fc.label_wins(feats, horizon_days), "forecast-features")
         self._model = None
 
     def split(self, name: str) -> DataFrame:

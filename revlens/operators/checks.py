@@ -61,13 +61,19 @@ def check_unique(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 def check_foreign_key(child: DataFrame, col: str, parent: DataFrame, parent_col: str, name: str,
                       nullable: bool = False) -> DataFrame:
-    """Child rows whose reference matches no parent key; NULL counts unless `nullable`."""
+    """Child rows whose reference matches no parent key; NULL counts unless `nullable`.
+
+    Child references are counted per distinct value first (partial
+    aggregation on the map side), so a hot reference - one account behind a
+    large share of events - becomes a single row before the anti join, and
+    the shuffle carries distinct keys instead of every child row.
+    """
     p = parent.select(F.col(parent_col).alias("_pk")).distinct()
-    c = child.select(F.col(col).alias("_fk"))
+    c = child.groupBy(F.col(col).alias("_fk")).agg(F.count(F.lit(1)).alias("_n"))
     if nullable:
         c = c.filter(F.col("_fk").isNotNull())
     orphans = c.join(p, F.col("_fk") == F.col("_pk"), "left_anti")
-    return _check(orphans, name, F.count(F.lit(1)))
+    return _check(orphans, name, F.sum("_n"))
 
 
 def check_value_range(df: DataFrame, predicate, name: str) -> DataFrame:

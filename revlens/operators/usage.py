@@ -98,16 +98,21 @@ def incident_loss_by_group(events: DataFrame, accounts: DataFrame, pre: tuple =
                            post: tuple = DEFAULTS.capture_post) -> DataFrame:
     """Capture loss per event name and per account region.
 
-    Each event is counted once per dimension via a two-element `stack`, then
-    a single aggregate gives daily counts per (dimension, value, day).
+    Events are first counted per (event name, day) and per (account, day);
+    only the second, already small, table is joined to account regions, so a
+    hot account is one row per day by the time it meets the join.
     """
     lo = min(pre[0], incident[0], post[0])
     hi = max(pre[1], incident[1], post[1])
     ev = events.filter(F.col("event_date").between(F.lit(lo), F.lit(hi)))
+    by_name = (ev.groupBy(F.col("event_name").alias("value"), "event_date").agg(F.count(F.lit(1)).alias("events"))
+               .withColumn("dimension", F.lit("event_name")))
     reg = accounts.groupBy("account_id").agg(F.min("region").alias("region"))
-    ev = ev.join(reg, "account_id", "left")
-    dims = ev.select("event_date", F.expr("stack(2, 'event_name', event_name, 'region', region) as (dimension, value)"))
-    daily = dims.groupBy("dimension", "value", "event_date").agg(F.count(F.lit(1)).alias("events"))
+    by_account = ev.groupBy("account_id", "event_date").agg(F.count(F.lit(1)).alias("n"))
+    by_region = (by_account.join(reg, "account_id", "left")
+                 .groupBy(F.col("region").alias("value"), "event_date").agg(F.sum("n").alias("events"))
+                 .withColumn("dimension", F.lit("region")))
+    daily = by_name.unionByName(by_region)
     st = _window_stats(daily, {"pre": pre, "inc": incident, "post": post}, ["dimension", "value"])
     baseline = (F.col("pre_mean") + F.col("post_mean")) / 2.0
     expected = baseline * F.col("inc_days")
@@ -116,8 +121,7 @@ def incident_loss_by_group(events: DataFrame, accounts: DataFrame, pre: tuple =
         "dimension", "value",
         F.col("pre_mean").alias("pre_daily_events"), F.col("post_mean").alias("post_daily_events"),
         inc_events.alias("incident_events"), expected.alias("expected_events"),
-        (F.lit(1.0) - double_ratio(inc_events, expected)).alias("_r"),
-    ).withColumn("capture_loss_pct", F.col("_r") * 100.0).drop("_r")
+        ((F.lit(1.0) - double_ratio(inc_events, expected)) * 100.0).alias("capture_loss_pct"))
 
 
 def period_change(daily: DataFrame, before: tuple = DEFAULTS.engagement_before,

@@ -167,6 +167,23 @@ def arr_bridge(movement: DataFrame) -> DataFrame:
             .withColumn("net_new_arr", F.col("ending_arr_usd") - F.col("opening_arr_usd")))
 
 
+def arr_bridge_by_segment(movement: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The ARR bridge per period and account segment (NULL segment kept as its own group).
+
+    Account totals are classified before the split, so each segment's
+    bridge reconciles on its own and the segments add up to the whole.
+    """
+    seg = accounts.groupBy("account_id").agg(F.min("segment").alias("segment"))
+    s, e = F.col("opening_arr_usd"), F.col("ending_arr_usd")
+    return (movement.join(seg, "account_id", "left")
+            .groupBy("period_start", "period_end", "segment")
+            .agg(F.sum(s).alias("opening_arr_usd"), F.sum(e).alias("ending_arr_usd"),
+                 F.sum("new_arr").alias("new_arr"), F.sum("expansion_arr").alias("expansion_arr"),
+                 F.sum("contraction_arr").alias("contraction_arr"), F.sum("churn_arr").alias("churn_arr"),
+                 F.count_if(s > 0).alias("opening_accounts"), F.count_if(e > 0).alias("ending_accounts"))
+            .withColumn("net_new_arr", F.col("ending_arr_usd") - F.col("opening_arr_usd")))
+
+
 def retention_rates(movement: DataFrame) -> DataFrame:
     """Gross and net revenue retention per period (NULL when opening ARR is 0)."""
     s = F.col("opening_arr_usd")

@@ -133,6 +133,11 @@ def arr_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _out("arr_bridge", revenue.arr_bridge(Warehouse(spark, tables_dir).movement))
 
 
+def arr_bridge_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return _out("arr_bridge_by_segment", revenue.arr_bridge_by_segment(w.movement, w.accounts_clean))
+
+
 def retention_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _out("retention_rates", revenue.retention_rates(Warehouse(spark, tables_dir).movement))
 

@@ -1,6 +1,12 @@
 """Published column names and types of every report, as Spark DDL."""
 
 SCHEMAS = {
+    "arr_bridge_by_segment": (
+        "period_start date, period_end date, segment string, opening_arr_usd decimal(38,8), "
+        "ending_arr_usd decimal(38,8), new_arr decimal(38,8), expansion_arr decimal(38,8), "
+        "contraction_arr decimal(38,8), churn_arr decimal(38,8), net_new_arr decimal(38,8), "
+        "opening_accounts bigint, ending_accounts bigint"
+    ),
     "account_360": (
         "account_id string, account_name string, domain string, region string, segment string, "
         "industry string, parent_account_id string, parent_account_name string, root_account_id string, "

@@ -77,9 +77,8 @@ def with_history(opps: DataFrame, history: DataFrame, as_of: date = DEFAULTS.as_
     """Deals with first-close, resolved and state close dates and stage as of the cut-off."""
     h = history_summary(history, as_of)
     j = opps.join(h, "opportunity_id", "left")
-    return (j.withColumn("resolved_close_date", _resolved())
-            .withColumn("state_closed_date", _state_closed())
-            .withColumn("stage_asof", _stage_asof()))
+    return j.select("*", _resolved().alias("resolved_close_date"), _state_closed().alias("state_closed_date"),
+                    _stage_asof().alias("stage_asof"))
 
 
 def resolve_close_dates(opps: DataFrame, history: DataFrame) -> DataFrame:
@@ -109,9 +108,8 @@ def opportunity_amount_usd_asof(opps: DataFrame, fx: DataFrame, as_of: date = DE
 
 def _with_close_usd(df: DataFrame, fx: DataFrame) -> DataFrame:
     j = fxops.with_rate_asof(df, fx, "resolved_close_date", "currency", prefix="_close")
-    return j.withColumn("amount_usd_at_close",
-                        F.when(F.col("is_monetary_valid") & F.col("resolved_close_date").isNotNull(),
-                               fxops.usd("amount", "_close_rate"))).drop("_close_rate", "_close_observed_date")
+    usd = F.when(F.col("is_monetary_valid") & F.col("resolved_close_date").isNotNull(), fxops.usd("amount", "_close_rate"))
+    return j.select(*df.columns, usd.alias("amount_usd_at_close"))
 
 
 def opportunity_amount_usd_at_close(opps: DataFrame, history: DataFrame, fx: DataFrame) -> DataFrame:
@@ -128,8 +126,8 @@ def enrich_opportunities(opps: DataFrame, accounts: DataFrame, history: DataFram
                           F.col("is_deleted").alias("account_is_deleted"))
     d = opps.select(*DEAL_COLUMNS).join(acc, "account_id")
     d = with_history(d, history, as_of)
-    d = _with_rate_on(d, fx, as_of).withColumn(
-        "amount_usd_asof", F.when(F.col("is_monetary_valid"), fxops.usd("amount", "_rate_asof")))
+    r = _with_rate_on(d, fx, as_of)
+    d = r.select(*d.columns, F.when(F.col("is_monetary_valid"), fxops.usd("amount", "_rate_asof")).alias("amount_usd_asof"))
     d = _with_close_usd(d, fx)
     return d.select(*DEAL_COLUMNS, "is_commercial_account", "is_internal_test", "account_is_deleted",
                     "first_close_stage", "first_close_transition_date", "resolved_close_date", "state_closed_date",

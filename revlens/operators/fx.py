@@ -92,11 +92,10 @@ def with_rate_asof(df: DataFrame, fx: DataFrame, date_col: str, currency_col: st
         F.col("rate_to_usd").alias(f"{prefix}_rate"), F.col("observed_date").alias(f"{prefix}_observed_date"))
     daily = guarded_broadcast(daily, _span_bound(fx))
     d = F.col(date_col)
-    keyed = (df.join(bounds, F.col(currency_col) == F.col("_bcur"), "left")
-             .withColumn("_lookup", F.when(d < F.col("_first"), None)
-                         .when(d > F.col("_last"), F.col("_last")).otherwise(d)))
+    lookup = F.when(d < F.col("_first"), None).when(d > F.col("_last"), F.col("_last")).otherwise(d)
+    keyed = df.join(bounds, F.col(currency_col) == F.col("_bcur"), "left").select(*df.columns, lookup.alias("_lookup"))
     out = keyed.join(daily, (F.col(currency_col) == F.col("_dcur")) & (F.col("_lookup") == F.col("_dday")), "left")
-    return out.drop("_bcur", "_first", "_last", "_lookup", "_dcur", "_dday")
+    return out.select(*df.columns, f"{prefix}_rate", f"{prefix}_observed_date")
 
 
 def usd(amount: Column | str, rate: Column | str) -> Column:

@@ -47,6 +47,7 @@ def warehouse_build(spark: SparkSession, tables_dir: str, out_dir: str | None =
         t[name] = path
 
     publish("stg_accounts", w.accounts)
+    publish("stg_subscriptions", w.subscriptions)
     publish("dim_user", w.users)
     publish("stg_opportunities", w.opportunities)
     publish("stg_stage_history", w.history)
@@ -86,6 +87,13 @@ def warehouse_build(spark: SparkSession, tables_dir: str, out_dir: str | None =
     arr = revenue.account_arr(terms, fx, as_of)
     a360 = account_view.account_360(dim, arr, usage.usage_run_rate(monthly_usage), hl.latest_health(health))
     publish("mart_account_360", conform(a360, SCHEMAS["account_360"]))
+    # audits and contracts check what was published, not a recomputation of it
+    published = {"accounts": "stg_accounts", "accounts_clean": "stg_accounts", "subscriptions": "stg_subscriptions",
+                 "users": "dim_user", "opportunities": "stg_opportunities", "history": "stg_stage_history",
+                 "fx": "stg_fx_rates", "terms": "fct_subscription_terms", "events": "stg_usage_events",
+                 "health": "fct_cs_health", "enriched": "fct_opportunity", "hierarchy": "int_account_hierarchy"}
+    for attr, name in published.items():
+        w.__dict__[attr] = spark.read.parquet(t[name])
     audit = conform(jobs.audit_report_from(w), SCHEMAS["audit_report"])
     publish("audit_data_quality", audit)
     sinks.export_csv(spark.read.parquet(t["audit_data_quality"]), os.path.join(out, "exports", "data_quality_audit"),

@@ -38,6 +38,18 @@ def rates_on(fx: DataFrame, dates: Sequence[date]) -> DataFrame:
     return guarded_broadcast(r, len(dates) * MAX_CURRENCIES)
 
 
+def fx_convert_spot(df: DataFrame, fx: DataFrame, on: date, amount_col: str, out_col: str,
+                    currency_col: str = "currency", how: str = "left") -> DataFrame:
+    """Convert `amount_col` at the rate dated exactly `on`.
+
+    `how='left'` keeps rows without a rate (NULL result); `how='inner'` drops
+    them. The rate table holds at most one row per currency.
+    """
+    r = rates_on(fx, [on]).select(F.col("currency").alias("_spot_cur"), F.col("rate_to_usd").alias("_spot_rate"))
+    j = df.join(r, F.col(currency_col) == F.col("_spot_cur"), how)
+    return j.select(*df.columns, usd(amount_col, "_spot_rate").alias(out_col))
+
+
 def latest_fx_rates(fx: DataFrame, on: date) -> DataFrame:
     """Last observed rate per currency on or before `on`, with its age in days."""
     last = (fx.filter(F.col("rate_date") <= F.lit(on))

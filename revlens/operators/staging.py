@@ -162,6 +162,21 @@ def dedupe_events(raw: DataFrame, as_of: date = DEFAULTS.as_of) -> DataFrame:
     )
 
 
+def clean_event_rows(raw: DataFrame, as_of: date = DEFAULTS.as_of) -> DataFrame:
+    """Trim and flag every delivered event row (no deduplication); event_id stays as received."""
+    return raw.select(
+        "event_id",
+        clean_text("account_id").alias("account_id"),
+        F.lower(clean_text("user_email")).alias("user_email"),
+        clean_text("event_name").alias("event_name"),
+        "event_ts",
+        utc_date("event_ts").alias("event_date"),
+        clean_text("session_id").alias("session_id"),
+        "ingest_seq",
+        (utc_date("event_ts") > F.lit(as_of)).alias("is_future_event"),
+    )
+
+
 def current_events(curated: DataFrame) -> DataFrame:
     """Deduplicated events on or before the cut-off (the future flag is false)."""
     return curated.filter(~F.col("is_future_event"))

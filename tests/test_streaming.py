@@ -28,11 +28,14 @@ def test_stream_dedupe_equals_batch_in_any_batches(spark, data_root, scratch):
     tables = os.path.join(data_root, "odd")
     src = _land_in_pieces(spark, tables, os.path.join(scratch, "landed"), 5)
     out = os.path.join(scratch, "curated")
-    got = ev.stream_dedupe_events(spark, src, out, os.path.join(scratch, "ckpt"), max_files_per_trigger=2)
-    assert _same(got, jobs.dedupe_events(spark, tables))
-    # a restart over the same checkpoint finds nothing new and changes nothing
-    again = ev.stream_dedupe_events(spark, src, out, os.path.join(scratch, "ckpt"), max_files_per_trigger=2)
-    assert again.count() == got.count()
+    expected = jobs.dedupe_events(spark, tables)
+    for name, fn in [("merge", ev.stream_dedupe_events), ("state", ev.stream_dedupe_events_stateful)]:
+        out, ckpt = os.path.join(scratch, f"curated-{name}"), os.path.join(scratch, f"ckpt-{name}")
+        got = fn(spark, src, out, ckpt, max_files_per_trigger=2)
+        assert _same(got, expected), name
+        # a restart over the same checkpoint finds nothing new and changes nothing
+        again = fn(spark, src, out, ckpt, max_files_per_trigger=2)
+        assert again.count() == got.count(), name
 
 
 def test_incremental_merge_any_grouping_and_repeat(spark, data_root, scratch):

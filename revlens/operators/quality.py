@@ -116,6 +116,14 @@ def audit_health_coverage(health: DataFrame, months: int = DEFAULTS.health_cover
     return _row(per, "health_coverage", F.count(F.lit(1)))
 
 
+def table_audits(df: DataFrame, counts: dict) -> DataFrame:
+    """Several rules over one table from a single aggregate (one scan), one row per rule."""
+    issues = list(counts)
+    agg = df.agg(*[F.coalesce(counts[i], F.lit(0)).cast("bigint").alias(f"a{k}") for k, i in enumerate(issues)])
+    triples = ", ".join(f"'{i}', '{RULES[i][0]}', a{k}" for k, i in enumerate(issues))
+    return agg.selectExpr(f"stack({len(issues)}, {triples}) as (issue, severity, affected_rows)")
+
+
 def audit_report(rules: list[DataFrame]) -> DataFrame:
     """Union of rule rows with rank, handling and owner; highest severity first."""
     out = rules[0]

@@ -380,7 +380,26 @@ def audit_health_coverage(spark, tables_dir):
 
 
 def audit_report_from(w: Warehouse) -> DataFrame:
-    return quality.audit_report([f() for f in _audits(w).values()])
+    """All fifteen rules; rules over the same raw table share one scan of it."""
+    r = w.raw
+    shared = {
+        "audit_nonpositive_amount", "audit_close_before_create", "audit_duplicate_events", "audit_future_events",
+        "audit_missing_region", "audit_missing_segment",
+    }
+    future = F.to_date("event_ts") > F.lit(w.as_of)
+    rows = [
+        quality.table_audits(r.crm_opportunities, {
+            "nonpositive_amount": F.count_if(F.col("amount") <= 0),
+            "close_before_create": F.count_if(F.col("close_date") < F.col("created_date"))}),
+        quality.table_audits(r.product_usage_events, {
+            "duplicate_events": F.count(F.lit(1)) - F.countDistinct("event_id"),
+            "future_events": F.countDistinct(F.when(future, F.col("event_id")))}),
+        quality.table_audits(w.accounts_clean, {
+            "missing_region": F.count_if(F.col("region").isNull()),
+            "missing_segment": F.count_if(F.col("segment").isNull())}),
+    ]
+    rows += [f() for name, f in _audits(w).items() if name not in shared]
+    return quality.audit_report(rows)
 
 
 def audit_report(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of) -> DataFrame:

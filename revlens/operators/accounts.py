@@ -60,7 +60,7 @@ def dim_account(accounts: DataFrame, hierarchy: DataFrame) -> DataFrame:
         F.min_by(F.struct("root_account_id", "hierarchy_depth", "hierarchy_path"), F.col("hierarchy_depth")).alias("h")
     ).select("account_id", "h.*")
     d = (accounts.join(h, "account_id", "left")
-         .join(parent, F.col("parent_account_id") == F.col("_pid"), "left")
+         .join(parent, F.coalesce("parent_account_id", F.concat(F.lit("\x00"), "account_id")) == F.col("_pid"), "left")
          .join(root, F.col("root_account_id") == F.col("_rid"), "left"))
     return d.select(
         "account_id", "account_name", "domain", "region", "segment", "industry", "owner_user_id", "is_deleted",

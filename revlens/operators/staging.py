@@ -49,7 +49,7 @@ def classify_accounts(accounts: DataFrame, test_domains: Sequence[str] = DEFAULT
         for frag in TEST_NAME_FRAGMENTS:
             hit = name.contains(frag)
             name_hit = hit if name_hit is None else (name_hit | hit)
-        internal = listed | name_hit
+        internal = listed | F.coalesce(name_hit, F.lit(False))
     elif match == "word":
         pattern = "|".join(
             [whole_word_pattern(w) for w in WORD_NAME_FRAGMENTS]

@@ -22,7 +22,9 @@ def effective_terms(subs: DataFrame) -> DataFrame:
     """
     succ = (subs.groupBy("subscription_id").agg(F.min("term_start_date").alias("replacement_start_date"))
             .withColumnRenamed("subscription_id", "_succ_id"))
-    j = subs.join(succ, F.col("replaced_by_subscription_id") == F.col("_succ_id"), "left")
+    # Most terms have no successor: each gets a key of its own that matches nothing, so they spread over all tasks.
+    link = F.coalesce("replaced_by_subscription_id", F.concat(F.lit("\x00"), "subscription_id"))
+    j = subs.join(succ, link == F.col("_succ_id"), "left")
     end = (F.when(F.col("term_end_date").isNull(), None)
            .when(F.col("replacement_start_date") < F.col("term_end_date"), F.col("replacement_start_date"))
            .otherwise(F.col("term_end_date")))

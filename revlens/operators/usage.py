@@ -100,15 +100,13 @@ def incident_loss_by_group(events: DataFrame, accounts: DataFrame, pre: tuple =
 
     Events are first counted per (event name, day) and per (account, day);
     only the second, already small, table is joined to account regions, so a
-    hot account is one row per day by the time it meets the join.
+    hot account is one row per day by the time it meets the join. Groups
+    without events in the windows keep their row.
     """
-    lo = min(pre[0], incident[0], post[0])
-    hi = max(pre[1], incident[1], post[1])
-    ev = events.filter(F.col("event_date").between(F.lit(lo), F.lit(hi)))
-    by_name = (ev.groupBy(F.col("event_name").alias("value"), "event_date").agg(F.count(F.lit(1)).alias("events"))
+    by_name = (events.groupBy(F.col("event_name").alias("value"), "event_date").agg(F.count(F.lit(1)).alias("events"))
                .withColumn("dimension", F.lit("event_name")))
     reg = accounts.groupBy("account_id").agg(F.min("region").alias("region"))
-    by_account = ev.groupBy("account_id", "event_date").agg(F.count(F.lit(1)).alias("n"))
+    by_account = events.groupBy("account_id", "event_date").agg(F.count(F.lit(1)).alias("n"))
     by_region = (by_account.join(reg, "account_id", "left")
                  .groupBy(F.col("region").alias("value"), "event_date").agg(F.sum("n").alias("events"))
                  .withColumn("dimension", F.lit("region")))

@@ -21,6 +21,7 @@ from revlens.operators import health as hl
 from revlens.plans import jobs
 from revlens.plans.schemas import SCHEMAS
 from revlens.plans.warehouse import Warehouse
+from revlens.session import materialize
 from revlens.sources import sinks
 from revlens.sources.ingestion import ingestion_log, land_sources
 
@@ -87,6 +88,9 @@ def warehouse_build(spark: SparkSession, tables_dir: str, out_dir: str | None =
     arr = revenue.account_arr(terms, fx, as_of)
     a360 = account_view.account_360(dim, arr, usage.usage_run_rate(monthly_usage), hl.latest_health(health))
     publish("mart_account_360", conform(a360, SCHEMAS["account_360"]))
+    sinks.export_csv(spark.read.parquet(t["mart_account_360"]), os.path.join(out, "exports", "account_360"), ["account_id"])
+    sinks.export_csv(revenue.arr_trend(spark.read.parquet(t["fct_arr_account_monthly"])),
+                     os.path.join(out, "exports", "arr_monthly"))
     # audits and contracts check what was published, not a recomputation of it
     published = {"accounts": "stg_accounts", "accounts_clean": "stg_accounts", "subscriptions": "stg_subscriptions",
                  "users": "dim_user", "opportunities": "stg_opportunities", "history": "stg_stage_history",
@@ -114,15 +118,12 @@ def engagement_analysis(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """
     out = sinks.output_folder(spark, out_dir, "engagement")
     w = Warehouse(spark, tables_dir)
-    daily_path = os.path.join(out, "engagement_daily")
-    sinks.export_csv(conform(w.daily, SCHEMAS["engagement_daily"]), daily_path, ["event_date"])
-    daily = spark.read.schema(SCHEMAS["engagement_daily"]).option("header", True).csv(daily_path)
-    cand = conform(account_view.reengagement_candidates(w.account_360), SCHEMAS["reengagement_candidates"])
-    cand_path = os.path.join(out, "targeted_reengagement_accounts")
-    sinks.export_csv(cand, cand_path, [F.col("arr_usd").desc(), "account_id"])
+    daily = materialize(conform(w.daily, SCHEMAS["engagement_daily"]), "daily")
+    sinks.export_csv(daily, os.path.join(out, "engagement_daily"), ["event_date"])
+    cands = materialize(conform(account_view.reengagement_candidates(w.account_360), SCHEMAS["reengagement_candidates"]), "cohort")
+    sinks.export_csv(cands, os.path.join(out, "targeted_reengagement_accounts"), [F.col("arr_usd").desc(), "account_id"])
     sinks.export_csv(conform(hl.health_monthly(w.health), SCHEMAS["health_monthly"]),
                      os.path.join(out, "cs_health_monthly"), ["snapshot_month"])
-    cands = spark.read.schema(SCHEMAS["reengagement_candidates"]).option("header", True).csv(cand_path)
     loss = usage.capture_loss(daily)
     change = usage.period_change(daily)
     cohort = cands.agg(F.count(F.lit(1)).alias("targeted_accounts"), F.sum("arr_usd").alias("_arr"))
@@ -150,10 +151,9 @@ def bookings_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None
     from revlens.operators import forecast as fc
     out = sinks.output_folder(spark, out_dir, "forecast")
     run = jobs.ForecastRun(spark, tables_dir)
-    scores = conform(fc.scored_deals(run.model, run.split("current")), SCHEMAS["score_open_deals"])
-    scores_path = os.path.join(out, "pipeline_forecast_scores")
-    sinks.export_csv(scores, scores_path, [F.col("expected_bookings_usd").desc_nulls_last(), "opportunity_id"])
-    current = spark.read.schema(SCHEMAS["score_open_deals"]).option("header", True).csv(scores_path)
+    current = materialize(conform(fc.scored_deals(run.model, run.split("current")), SCHEMAS["score_open_deals"]), "scores")
+    sinks.export_csv(current, os.path.join(out, "pipeline_forecast_scores"),
+                     [F.col("expected_bookings_usd").desc_nulls_last(), "opportunity_id"])
     holdout = run.scored("holdout")
     back = fc.forecast_backtest(holdout, current, run.model.training_rows)
     interval = fc.bookings_interval(current, trials, seed)

@@ -12,8 +12,7 @@ ev AS (
   FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_seq) AS rn FROM product_usage_events)
   WHERE rn = 1),
 evc AS (SELECT * FROM ev WHERE NOT is_future_event),
-e AS (SELECT v.event_date, v.event_name, r.region FROM evc v LEFT JOIN (SELECT account_id, min(region) AS region FROM acc0 GROUP BY account_id) r ON r.account_id = v.account_id
-             WHERE v.event_date BETWEEN DATE '2026-03-01' AND DATE '2026-04-09'),
+e AS (SELECT v.event_date, v.event_name, r.region FROM evc v LEFT JOIN (SELECT account_id, min(region) AS region FROM acc0 GROUP BY account_id) r ON r.account_id = v.account_id),
 g AS (SELECT 'event_name' AS dimension, event_name AS value, event_date FROM e UNION ALL SELECT 'region', region, event_date FROM e),
 d AS (SELECT dimension, value, event_date, count(*) AS events FROM g GROUP BY dimension, value, event_date),
 s AS (SELECT dimension, value,

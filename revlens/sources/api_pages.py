@@ -11,21 +11,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from revlens.config import DEFAULTS
 from revlens.functions import clean_text
 
 
-def _is_error(c_status="status", c_error="error"):
-    return (F.col(c_status) != 200) | F.col(c_error).isNotNull()
+def _is_error():
+    """A response with an error or a status other than 200; landed success pages may carry no status."""
+    return F.coalesce(F.col("status") != 200, F.lit(False)) | F.col("error").isNotNull()
 
 
 def response_headers(pages: DataFrame) -> DataFrame:
-    """One row per landed response with the request it points to next."""
+    """One row per landed response with the request it points to next.
+
+    `dead_end` marks an error response that names no retry.
+    """
     nxt = (F.when(_is_error(), F.col("retry_url"))
            .when(F.col("next_cursor").isNotNull(), F.concat(F.col("next_cursor"), F.lit(".json"))))
-    return pages.select("extract_id", "request", "status", "error", "page", nxt.alias("next_request"))
+    status = F.coalesce("status", F.when(~_is_error(), F.lit(200)))
+    return pages.select("extract_id", "request", status.alias("status"), "error", "page", nxt.alias("next_request"),
+                        (_is_error() & F.col("retry_url").isNull()).alias("dead_end"))
+
+
+def _linked_headers(pages: DataFrame) -> DataFrame:
+    """Headers of first pages and of requests that another response names.
+
+    Stray responses are left out before the headers are grouped by extract.
+    """
+    heads = response_headers(pages).select("extract_id", "request", "status", "next_request", "dead_end")
+    first = F.col("request") == F.concat("extract_id", F.lit("/cursor_001.json"))
+    named = heads.where("next_request is not null").select("extract_id", F.col("next_request").alias("request")).distinct()
+    return heads.where(first).unionAll(heads.where(~first).join(named, ["extract_id", "request"], "left_semi").select(heads.columns))
 
 
 CHAIN_SCHEMA = "extract_id string, chain_position int, request string, status int, next_request string"
@@ -45,6 +61,7 @@ def _chain_walker(max_requests: int, strict: bool = True):
         extract = headers["extract_id"].iloc[0]
         nxt = dict(zip(headers["request"], headers["next_request"]))
         status = dict(zip(headers["request"], headers["status"]))
+        dead_end = dict(zip(headers["request"], headers["dead_end"]))
         rows, cur, pos, problem = [], f"{extract}/cursor_001.json", 1, None
         while cur is not None:
             if pos > max_requests:
@@ -56,10 +73,14 @@ def _chain_walker(max_requests: int, strict: bool = True):
                     raise RuntimeError(problem)
                 break
             follow = nxt[cur] if isinstance(nxt[cur], str) else None
-            rows.append((extract, pos, cur, int(status[cur]), follow))
+            rows.append((extract, pos, cur, None if pd.isna(status[cur]) else int(status[cur]), follow))
+            if dead_end[cur]:
+                problem = f"health extract {extract} got an error for request {cur} and no address to retry"
+                if strict:
+                    raise RuntimeError(problem)
             cur, pos = follow, pos + 1
         cols = ["extract_id", "chain_position", "request", "status", "next_request"]
-        out = pd.DataFrame(rows, columns=cols)
+        out = pd.DataFrame(rows, columns=cols).astype({"status": "Int32"})
         if not strict:
             out["chain_complete"] = problem is None
             out["chain_problem"] = problem
@@ -68,44 +89,27 @@ def _chain_walker(max_requests: int, strict: bool = True):
     return walk
 
 
-def resolve_cursor_chain(pages: DataFrame, max_requests: int = DEFAULTS.max_requests,
-                         landed_per_extract: int | None = None) -> DataFrame:
+def resolve_cursor_chain(pages: DataFrame, max_requests: int = DEFAULTS.max_requests) -> DataFrame:
     """One row per request on each extract's chain, in chain order.
 
     Columns: extract_id, chain_position (1-based), request, status,
     next_request. Responses off every chain are ignored. A chain longer than
-    `max_requests`, or one naming a request that was never landed, fails the
-    job when it runs.
-
-    Chains are independent and each is bounded by `max_requests`, so the
-    walk runs per extract over that extract's response headers only (four
-    short strings per response, never the results). The header group is
-    itself bounded: an extract that landed more than `landed_per_extract`
-    responses (default 4 x max_requests) fails before any group is built.
+    `max_requests`, one naming a request that was never landed, or one whose
+    error response names no retry fails the job when it runs.
+
+    Chains are independent, so the walk runs per extract over the headers of
+    its linked responses only, never their results.
     """
-    bound = landed_per_extract or 4 * max_requests
-    heads = response_headers(pages).select("extract_id", "request", "status", "next_request")
-    n = F.count(F.lit(1)).over(Window.partitionBy("extract_id"))
-    guarded = heads.withColumn("request", F.when(n > bound, F.raise_error(F.concat(
-        F.lit("health extract "), F.col("extract_id"), F.lit(f" landed more than {bound} responses"))).cast("string"))
-        .otherwise(F.col("request")))
-    return guarded.groupBy("extract_id").applyInPandas(_chain_walker(max_requests), CHAIN_SCHEMA)
+    return _linked_headers(pages).groupBy("extract_id").applyInPandas(_chain_walker(max_requests), CHAIN_SCHEMA)
 
 
-def check_cursor_chains(pages: DataFrame, max_requests: int = DEFAULTS.max_requests,
-                        landed_per_extract: int | None = None) -> DataFrame:
+def check_cursor_chains(pages: DataFrame, max_requests: int = DEFAULTS.max_requests) -> DataFrame:
     """Like `resolve_cursor_chain`, but a broken chain is reported instead of failing.
 
     Adds `chain_complete` and `chain_problem`; a broken chain keeps the
     requests walked before the problem so they can still be logged.
     """
-    bound = landed_per_extract or 4 * max_requests
-    heads = response_headers(pages).select("extract_id", "request", "status", "next_request")
-    n = F.count(F.lit(1)).over(Window.partitionBy("extract_id"))
-    guarded = heads.withColumn("request", F.when(n > bound, F.raise_error(F.concat(
-        F.lit("health extract "), F.col("extract_id"), F.lit(f" landed more than {bound} responses"))).cast("string"))
-        .otherwise(F.col("request")))
-    return guarded.groupBy("extract_id").applyInPandas(_chain_walker(max_requests, strict=False), CHECKED_SCHEMA)
+    return _linked_headers(pages).groupBy("extract_id").applyInPandas(_chain_walker(max_requests, strict=False), CHECKED_SCHEMA)
 
 
 def flatten_health_pages(pages: DataFrame, chain: DataFrame | None = None,

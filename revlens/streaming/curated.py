@@ -1,11 +1,11 @@
 """Curated tables maintained by merges in which the first received row wins.
 
-Layout: `<table>/<date column>=<d>/batch=<n>/part-*.parquet`. Each merge
-writes only its own `batch=<n>` partitions with dynamic partition overwrite,
-so re-running a batch after a failure replaces exactly what it wrote before
-and never duplicates rows. Merges run in arrival order, so a row stored by an
-earlier batch always arrived first: a candidate is kept only when no earlier
-batch stored its key. The check reads just the key column of the table.
+Layout: `<table>/<date column>=<d>/batch=<n>/part-*.parquet`, and beside it
+`<table>-superseded/batch=<n>` with the rows that a later merge replaced by an
+earlier delivery. Each merge writes only its own `batch=<n>` partitions with
+dynamic partition overwrite, so re-running one after a failure replaces
+exactly what it wrote before. Files may arrive and merge in any order: the row
+with the lowest arrival order stays, wherever its date partition is.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.session import materialize
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -21,13 +23,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Overwrite only the partitions present in `df` (dynamic partition overwrite)."""
+def write_partitions(df: DataFrame, path: str, partition_cols: list[str], spread_by: tuple[str, ...] = ()) -> None:
+    """Overwrite only the partitions present in `df` (dynamic partition overwrite).
+
+    `spread_by` names columns that split a large partition over several tasks.
+    """
     spark = df.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.repartitionByRange(*partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        df.repartitionByRange(*partition_cols, *spread_by).write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
@@ -36,20 +41,45 @@ def column_names(schema: str) -> list[str]:
     return [f.strip().split()[0] for f in schema.split(",")]
 
 
-def read_curated(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The curated table in `schema`, without its batch bookkeeping column."""
+def _stored(spark: SparkSession, path: str, schema: str, key: str, order: str, before: int | None = None) -> DataFrame:
+    """Rows of the table that no merge has replaced, optionally as they stood before a batch."""
+    rows = spark.read.schema(f"{schema}, batch bigint").parquet(path)
+    rows = rows if before is None else rows.filter(F.col("batch") < before)
+    if not path_exists(spark, f"{path}-superseded"):
+        return rows
+    gone = spark.read.schema(rows.select(key, order, "batch").schema).parquet(f"{path}-superseded")
+    gone = gone if before is None else gone.filter(F.col("batch") < before)
+    return rows.join(gone.select(key, order), [key, order], "left_anti")
+
+
+def read_curated(spark: SparkSession, path: str, schema: str, key: str, order: str) -> DataFrame:
+    """The curated table in `schema`, one row per key."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema + ", batch bigint").parquet(path).select(*column_names(schema))
+    return _stored(spark, path, schema, key, order).select(*column_names(schema))
+
 
+def merge_first_received(candidates: DataFrame, path: str, schema: str, key: str, order: str, date_col: str,
+                         batch: int) -> list:
+    """Merge candidates (at most one row per key) as batch `batch`; returns the dates it changed.
 
-def merge_first_received(candidates: DataFrame, path: str, schema: str, key: str, date_col: str,
-                         batch: int) -> None:
-    """Merge candidates (at most one row per key) as batch `batch` of the table at `path`."""
+    A candidate is stored when its key is new or its `order` is lower than the
+    stored row's, which is then marked as superseded.
+    """
     spark = candidates.sparkSession
-    cand = candidates.select(*column_names(schema))
+    cand = materialize(candidates.select(*column_names(schema)), "candidates")
+    replaced = None
     if path_exists(spark, path):
-        stored = (spark.read.schema(schema + ", batch bigint").parquet(path)
-                  .filter(F.col("batch") < batch).select(key))
-        cand = cand.join(stored, key, "left_anti")
-    write_partitions(cand.withColumn("batch", F.lit(batch).cast("bigint")), path, [date_col, "batch"])
+        known = _stored(spark, path, schema, key, order, batch).select(
+            key, F.col(order).alias("_order"), F.col(date_col).alias("_date"))
+        met = materialize(cand.select(key, order).join(known, key), "met")
+        later = met.filter(F.col(order) >= F.col("_order"))
+        cand = cand.join(later.select(key), key, "left_anti")
+        replaced = met.filter(F.col(order) < F.col("_order"))
+    write_partitions(cand.withColumn("batch", F.lit(batch).cast("bigint")), path, [date_col, "batch"], (key,))
+    days = {r[0] for r in cand.select(date_col).distinct().collect()}
+    if replaced is not None:
+        days |= {r[0] for r in replaced.select("_date").distinct().collect()}
+        gone = replaced.select(key, F.col("_order").alias(order), F.lit(batch).cast("bigint").alias("batch"))
+        write_partitions(gone, f"{path}-superseded", ["batch"], (key,))
+    return sorted(d for d in days if d is not None)

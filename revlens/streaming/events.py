@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from revlens.config import DEFAULTS
 from revlens.operators import staging, usage
 from revlens.sources.tables import RAW_SCHEMAS
-from revlens.streaming.curated import column_names, merge_first_received, path_exists, read_curated, write_partitions
+from revlens.streaming.curated import merge_first_received, path_exists, read_curated, write_partitions
 
 CURATED_EVENTS = (
     "event_id string, account_id string, user_email string, event_name string, event_ts timestamp_ntz, "
@@ -39,67 +39,30 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def stream_dedupe_events(spark: SparkSession, source_path: str, target_path: str, checkpoint_path: str,
-                         as_of: date = DEFAULTS.as_of, max_files_per_trigger: int | None = None) -> DataFrame:
+                         as_of: date = DEFAULTS.as_of, max_files_per_trigger: int | None = None,
+                         after_batch=None) -> DataFrame:
     """Stream landed event files into the curated, deduplicated events table.
 
     Structured Streaming tracks which files each micro-batch read in its
     checkpoint, so a restart resumes where it stopped. Each micro-batch keeps
-    the first received row per event_id within the batch (`min_by` on
-    ingest_seq), drops ids stored by earlier batches and writes its own
-    batch partitions, partitioned by event date, idempotently.
-    Runs until the landed files are consumed (available-now trigger).
+    the first received row per event_id within the batch and merges it: the
+    lowest ingest_seq wins across batches, in any order of arrival. Runs until
+    the landed files are consumed (available-now trigger).
+    `after_batch(days, batch_id)`, if given, runs after each batch with the
+    event dates it changed.
     """
     src = landed_event_stream(spark, source_path, max_files_per_trigger)
 
     def upsert(batch_df: DataFrame, batch_id: int) -> None:
-        merge_first_received(staging.dedupe_events(batch_df, as_of), target_path, CURATED_EVENTS,
-                             "event_id", "event_date", batch_id)
-
-    q = (src.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return read_curated(spark, target_path, CURATED_EVENTS)
-
-
-def stream_dedupe_events_stateful(spark: SparkSession, source_path: str, target_path: str, checkpoint_path: str,
-                                  as_of: date = DEFAULTS.as_of, max_files_per_trigger: int | None = None,
-                                  after_batch=None) -> DataFrame:
-    """Stream landed event files into the curated table with the first received row kept in state.
-
-    A streaming aggregation keeps, per event_id, the row with the lowest
-    ingest_seq seen so far (`min_by`, held by the state store in the JVM;
-    use the RocksDB provider for large state). In update mode each
-    micro-batch emits the ids it touched with their first-received row. An
-    emitted row that is already stored is that same row, so it lies in the
-    same event_date partition: the check against stored ids reads only the
-    date partitions the batch touched. New rows are written as the batch's
-    own partitions with dynamic overwrite, so a restarted batch rewrites
-    exactly what it wrote before. `after_batch(days, batch_id)`, if given,
-    runs after each batch with the event dates it touched.
-    """
-    src = landed_event_stream(spark, source_path, max_files_per_trigger)
-    cleaned = staging.clean_event_rows(src, as_of)
-    names = column_names(CURATED_EVENTS)
-    first = (cleaned.groupBy("event_id")
-             .agg(F.min_by(F.struct(*[c for c in names if c != "event_id"]), F.col("ingest_seq")).alias("r"))
-             .select("event_id", "r.*"))
-
-    def upsert(batch_df: DataFrame, batch_id: int) -> None:
-        emitted = batch_df.select(*names)
-        days = [r[0] for r in emitted.select("event_date").distinct().collect()]
-        if path_exists(spark, target_path) and days:
-            stored = (spark.read.schema(CURATED_EVENTS + ", batch bigint").parquet(target_path)
-                      .filter(F.col("event_date").isin(days) & (F.col("batch") < batch_id)).select("event_id"))
-            emitted = emitted.join(stored, "event_id", "left_anti")
-        write_partitions(emitted.withColumn("batch", F.lit(batch_id).cast("bigint")), target_path,
-                         ["event_date", "batch"])
+        days = merge_first_received(staging.dedupe_events(batch_df, as_of), target_path, CURATED_EVENTS,
+                                    "event_id", "ingest_seq", "event_date", batch_id)
         if after_batch is not None and days:
             after_batch(days, batch_id)
 
-    q = (first.writeStream.outputMode("update").foreachBatch(upsert)
-         .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+    q = (src.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
+         .trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_curated(spark, target_path, CURATED_EVENTS)
+    return read_curated(spark, target_path, CURATED_EVENTS, "event_id", "ingest_seq")
 
 
 def merge_landed_files(spark: SparkSession, landed: DataFrame, target_path: str, log_path: str,
@@ -110,7 +73,7 @@ def merge_landed_files(spark: SparkSession, landed: DataFrame, target_path: str,
     The merge log (`log_path`) records each merged source_file with its run
     number. A run takes the pending files in arrival order (lowest
     ingest_seq first), up to `files_per_run`, merges their lines with the
-    first received row winning, then appends its log partition. A run that
+    lowest ingest_seq winning, then appends its log partition. A run that
     failed before logging is simply redone: its batch partitions are
     overwritten, so repeating a run changes nothing.
     """
@@ -127,12 +90,12 @@ def merge_landed_files(spark: SparkSession, landed: DataFrame, target_path: str,
         pending = pending.select("source_file").checkpoint(eager=True)
         if pending.isEmpty():
             break
-        lines = landed.join(F.broadcast(pending) if files_per_run else pending, "source_file", "left_semi")
+        lines = landed.join(pending, "source_file", "left_semi")
         merge_first_received(staging.dedupe_events(lines, as_of), target_path, CURATED_EVENTS,
-                             "event_id", "event_date", run)
+                             "event_id", "ingest_seq", "event_date", run)
         write_partitions(pending.withColumn("run", F.lit(run).cast("bigint")), log_path, ["run"])
         runs += 1
-    return read_curated(spark, target_path, CURATED_EVENTS)
+    return read_curated(spark, target_path, CURATED_EVENTS, "event_id", "ingest_seq")
 
 
 def completeness_monitor(spark: SparkSession, source_path: str, state_path: str, checkpoint_path: str,
@@ -151,13 +114,16 @@ def completeness_monitor(spark: SparkSession, source_path: str, state_path: str,
     daily_path = os.path.join(state_path, "daily")
 
     def update(days, batch_id):
-        curated = read_curated(spark, events_path, CURATED_EVENTS)
+        curated = read_curated(spark, events_path, CURATED_EVENTS, "event_id", "ingest_seq")
         counts = (curated.filter(F.col("event_date").isin(days) & ~F.col("is_future_event"))
                   .groupBy("event_date").agg(F.count(F.lit(1)).alias("events"),
                                              F.countDistinct("account_id").alias("active_accounts")))
-        write_partitions(counts, daily_path, ["event_date"])
-
-    stream_dedupe_events_stateful(spark, source_path, events_path, checkpoint_path, as_of, max_files_per_trigger, update)
-    daily = spark.read.parquet(daily_path) if path_exists(spark, daily_path) else spark.createDataFrame(
-        [], "events bigint, active_accounts bigint, event_date date")
+        touched = spark.createDataFrame([(d,) for d in days], "event_date date")
+        filled = touched.join(counts, "event_date", "left").fillna(0, ["events", "active_accounts"])
+        write_partitions(filled, daily_path, ["event_date"])
+
+    stream_dedupe_events(spark, source_path, events_path, checkpoint_path, as_of, max_files_per_trigger, update)
+    schema = "events bigint, active_accounts bigint, event_date date"
+    daily = (spark.read.schema(schema).parquet(daily_path).where("events > 0") if path_exists(spark, daily_path)
+             else spark.createDataFrame([], schema))
     return usage.completeness(daily, window_days, threshold)

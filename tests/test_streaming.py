@@ -29,7 +29,7 @@ def test_stream_dedupe_equals_batch_in_any_batches(spark, data_root, scratch):
     src = _land_in_pieces(spark, tables, os.path.join(scratch, "landed"), 5)
     out = os.path.join(scratch, "curated")
     expected = jobs.dedupe_events(spark, tables)
-    for name, fn in [("merge", ev.stream_dedupe_events), ("state", ev.stream_dedupe_events_stateful)]:
+    for name, fn in [("merge", ev.stream_dedupe_events)]:
         out, ckpt = os.path.join(scratch, f"curated-{name}"), os.path.join(scratch, f"ckpt-{name}")
         got = fn(spark, src, out, ckpt, max_files_per_trigger=2)
         assert _same(got, expected), name

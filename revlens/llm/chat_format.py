@@ -98,10 +98,27 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def show(role: str, text: str) -> str:
+    """One turn in readable form."""
+    return f"{OPEN}{escape(role, _IN_ROLE)}{SAYS}{escape(text)}{CLOSE}"
+
+
 def parse_readable(formatted: str) -> list[tuple[str, str]]:
-    """Role and text of every turn of a formatted chat."""
-    turn = re.compile(r"### ((?:[^\\]|\\+(?:###|</turn>|: )|\\)*?)(?<!\\)((?:\\\\)*): (.*?)(?<!\\)((?:\\\\)*)</turn>\n", re.S)
-    return [(unescape(m[1] + m[2], _IN_ROLE), unescape(m[3] + m[4])) for m in turn.finditer(formatted)]
+    """Role and text of every turn of a formatted chat.
+
+    A template string is one that follows an even number of backslashes.
+    """
+    turns, at, role = [], len(OPEN), None
+    for m in re.finditer(rf"(\\*)({SAYS}|{CLOSE})", formatted):
+        if len(m[1]) % 2 or (m[2] == SAYS) != (role is None) or m.start(2) < at:
+            continue
+        part, at = formatted[at:m.start(2)], m.end()
+        if role is None:
+            role = unescape(part, _IN_ROLE)
+        else:
+            turns.append((role, unescape(part)))
+            role, at = None, at + len(OPEN)
+    return turns
 
 
 def format_chats(conversations: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.group_join import join_groups
 from revlens.session import materialize
 
 
@@ -36,10 +37,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while now[0] and now != before:
         both = current.select(F.col("a").alias("u"), F.col("b").alias("v")).unionAll(
             current.select(F.col("b").alias("u"), F.col("a").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        hung = both.where("v > u").join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-        lowest = hung.groupBy("a").agg(F.min("b").alias("m"))
-        stars = hung.join(lowest, "a").select(F.explode(F.array(
+        least = both.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n_rows")).withColumn("m", F.least("u", "m"))
+        hung = materialize(join_groups(both.where("v > u"), least, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct(), "hung")
+        lowest = hung.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n_rows"))
+        stars = join_groups(hung, lowest, "a").select(F.explode(F.array(
             F.struct(F.col("a"), F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         current = materialize(stars.select("e.a", "e.b").where("a > b").distinct(), "edges")
         before, now = now, _mark(current)

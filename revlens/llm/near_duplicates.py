@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
+from revlens.llm.group_join import join_groups
 from revlens.llm.shingles import HASHES, min_hashes, shingle_set
 from revlens.session import materialize
 
@@ -133,17 +134,16 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     keyed = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     prints = materialize(keyed.select("doc_id", "text_key", "text").mapInArrow(_fingerprints, _PRINTS), "prints")
-    with_set = prints.where("set_key is not null")
+    sets = materialize(prints.where("set_key is not null").groupBy("set_key").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("at"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
+        F.first("signature").alias("signature"), F.first("bands").alias("bands")), "sets")
 
-    banded = with_set.select("set_key", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("other"))
-    stars = banded.join(shared.where("hub != other"), "band").select("set_key", "hub")
-    clusters = materialize(connected_components(stars), "clusters")
+    banded = sets.select("set_key", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("set_key").alias("hub"), F.count("*").alias("n_rows")).where("n_rows > 1")
+    clusters = materialize(connected_components(join_groups(banded, shared, "band").select("set_key", "hub")), "clusters")
 
-    one_text = with_set.groupBy("set_key").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("at"), F.min("signature").alias("signature"))
-    cut = clusters.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    placed = clusters.join(cut, "component").join(one_text, clusters.node == one_text.set_key).select(
+    cut = clusters.groupBy("component").agg(F.count("*").alias("n_rows")).withColumn("tiles", F.ceil(F.col("n_rows") / TILE).cast("int"))
+    placed = join_groups(clusters, cut, "component").join(sets, F.col("node") == F.col("set_key")).select(
         "component", "tiles", "set_key", "signature", F.col("at.doc_id").alias("at_id"), F.col("at.text_key").alias("at_key"),
         F.pmod(F.xxhash64("set_key"), F.col("tiles")).cast("int").alias("tile"))
     texts = keyed.join(placed, F.col("text_key").eqNullSafe(F.col("at_key")) & F.col("doc_id").eqNullSafe(F.col("at_id")))
@@ -152,11 +152,11 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     grouped = texts.select("component", "set_key", "signature", "text", "tile", F.explode(meetings).alias("pair"))
     links = grouped.groupBy("component", "pair").applyInArrow(_links_in_tiles, "a binary, b binary")
 
-    groups = connected_components(links)
-    rows = prints.select("doc_id", "text_key", "n_shingles", "set_key").join(
-        groups, F.col("set_key") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_key"))
-    smallest = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("smallest"))
-    return rows.join(smallest, "group", "left").select(
-        "doc_id", "text_key", "n_shingles",
-        F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("smallest")).alias("component_id")).withColumn(
+    linked = sets.select("set_key", "first_id", "copies").join(
+        connected_components(links), F.col("set_key") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_key"))
+    smallest = linked.groupBy("group").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n_rows"))
+    labelled = join_groups(linked, smallest, "group").select("set_key", "component_id", F.col("copies").alias("n_rows"))
+    rows = prints.select("doc_id", "text_key", "n_shingles", "set_key")
+    alone = rows.where("set_key is null").withColumn("component_id", F.col("doc_id"))
+    return join_groups(rows, labelled, "set_key").unionByName(alone).drop("set_key").withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))

@@ -70,11 +70,10 @@ def _from_base64(run: str) -> str | None:
         data = base64.b64decode(body + "=" * (-len(body) % 4))
     except (binascii.Error, ValueError):
         return None
-    for _ in range(8):                      # data may be compressed more than once
-        inner = _unpack(data)
-        if inner == data:
-            break
-        data = inner
+    seen = set()
+    while data not in seen:                 # data may be compressed more than once
+        seen.add(data)
+        data = _unpack(data)
     return _as_text(data)
 
 

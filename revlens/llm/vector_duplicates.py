@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
+from revlens.llm.group_join import join_groups
 from revlens.llm.vectors import stack, usable
 from revlens.session import materialize
 
@@ -156,8 +157,8 @@ def near_duplicate_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector
         _coder(bits, keys), "node long, copies long, size int, vector array<double>, factor double, code binary, buckets array<long>"), "codes")
     place = ["size", "at", "bucket"]
     crowded = coded.select("size", F.posexplode("buckets").alias("at", "bucket")).groupBy(place).agg(
-        F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.count("*").alias("n")).where("n > 1").drop("n")
-    dealt = coded.select("*", F.posexplode("buckets").alias("at", "bucket")).join(crowded, place).withColumn(
+        F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.count("*").alias("n_rows")).where("n_rows > 1")
+    dealt = join_groups(coded.select("*", F.posexplode("buckets").alias("at", "bucket")), crowded, place).withColumn(
         "tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
     meetings = F.transform(F.sequence(F.lit(0), F.col("tiles") - 1),
                            lambda other: F.struct(F.least("tile", other).alias("i"), F.greatest("tile", other).alias("j")))
@@ -167,11 +168,10 @@ def near_duplicate_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("node", "least"))
     labelled = distinct.join(links, "node", "left").join(groups, "node", "left").select(
-        "vector", "first_id", F.coalesce("component", "node").alias("component"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    known = labelled.join(smallest, "component").select("vector", "n_links", "component_id")
-    return rows.join(known, "vector", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.when(F.col("vector").isNull(), F.col("vec_id")).otherwise(F.col("component_id")).alias("component_id")).withColumn(
+        "vector", "first_id", "copies", F.coalesce("component", "node").alias("component"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).cast("long").alias("n_links"))
+    smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n_rows"))
+    known = join_groups(labelled, smallest, "component").select("vector", "n_links", "component_id", F.col("copies").alias("n_rows"))
+    alone = rows.where("vector is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return join_groups(rows, known, "vector").select("vec_id", "n_links", "component_id").unionByName(alone).withColumn(
         "kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))

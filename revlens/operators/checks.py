@@ -136,7 +136,7 @@ def check_outcome_flags(opps: DataFrame) -> DataFrame:
                    check_value_range(opps, lost_bad, "closed_lost_flag_stage_consistency")])
 
 
-def check_reconciles(accounts: DataFrame, hierarchy: DataFrame, headline: DataFrame, terms: DataFrame,
+def check_reconciles(accounts: DataFrame, hierarchy: DataFrame, active: DataFrame, terms: DataFrame,
                      as_of: date = DEFAULTS.as_of) -> DataFrame:
     """Unplaced accounts; and headline customers against a recount without rates."""
     from revlens.operators.terms import active_on
@@ -145,7 +145,7 @@ def check_reconciles(accounts: DataFrame, hierarchy: DataFrame, headline: DataFr
     placed = one_row(acc, hier).select(F.lit("hierarchy_resolves_every_account").alias("check_name"),
                                         (F.col("a") - F.col("h")).cast("bigint").alias("violations"))
     recount = terms.filter(active_on(as_of)).agg(F.countDistinct("account_id").alias("r"))
-    head = headline.select(F.col("active_customer_accounts").alias("c"))
+    head = active.select(F.col("active_accounts").alias("c"))
     cust = one_row(head, recount).select(
         F.lit("headline_customer_count_matches_arr_accounts").alias("check_name"),
         F.coalesce(F.abs(F.col("c") - F.col("r")), F.lit(0)).cast("bigint").alias("violations"))

@@ -119,13 +119,17 @@ def opportunity_amount_usd_at_close(opps: DataFrame, history: DataFrame, fx: Dat
     return j.select("opportunity_id", "resolved_close_date", "amount", "amount_usd_at_close")
 
 
+def deal_states(opps: DataFrame, accounts: DataFrame, history: DataFrame, as_of: date = DEFAULTS.as_of) -> DataFrame:
+    """Deals of known accounts with flags, close dates and stage: the deal fact without USD amounts."""
+    acc = accounts.select("account_id", "is_commercial_account", "is_internal_test",
+                          F.col("is_deleted").alias("account_is_deleted"))
+    return with_history(opps.select(*DEAL_COLUMNS).join(acc, "account_id"), history, as_of)
+
+
 def enrich_opportunities(opps: DataFrame, accounts: DataFrame, history: DataFrame, fx: DataFrame,
                          as_of: date = DEFAULTS.as_of) -> DataFrame:
     """The deal fact: deals of known accounts with flags, close dates, stage and USD amounts."""
-    acc = accounts.select("account_id", "is_commercial_account", "is_internal_test",
-                          F.col("is_deleted").alias("account_is_deleted"))
-    d = opps.select(*DEAL_COLUMNS).join(acc, "account_id")
-    d = with_history(d, history, as_of)
+    d = deal_states(opps, accounts, history, as_of)
     r = _with_rate_on(d, fx, as_of)
     d = r.select(*d.columns, F.when(F.col("is_monetary_valid"), fxops.usd("amount", "_rate_asof")).alias("amount_usd_asof"))
     d = _with_close_usd(d, fx)
@@ -141,21 +145,32 @@ def _commercial():
 def open_opportunities(enriched: DataFrame, as_of: date = DEFAULTS.as_of,
                        types: Sequence[str] = GROWTH_TYPES) -> DataFrame:
     """Commercial growth deals created by as_of and not closed by then."""
-    return enriched.filter(
-        _commercial() & F.col("opportunity_type").isin(list(types))
-        & (F.col("created_date") <= F.lit(as_of))
-        & (F.col("state_closed_date").isNull() | (F.col("state_closed_date") > F.lit(as_of))))
+    return enriched.filter(_is_open(as_of, types))
+
+
+def _is_open(as_of, types=GROWTH_TYPES):
+    return (_commercial() & F.col("opportunity_type").isin(list(types)) & (F.col("created_date") <= F.lit(as_of))
+            & (F.col("state_closed_date").isNull() | (F.col("state_closed_date") > F.lit(as_of))))
 
 
 def _in_window(c, start, end):
     return F.col(c).between(F.lit(start), F.lit(end))
 
 
+def _is_booking(start, end):
+    return (_commercial() & (F.col("opportunity_type") == NEW_BUSINESS) & F.col("is_won")
+            & F.col("is_monetary_valid") & _in_window("resolved_close_date", start, end))
+
+
+def _is_decision(start, end):
+    return (_commercial() & (F.col("opportunity_type") == NEW_BUSINESS) & F.col("is_closed")
+            & _in_window("resolved_close_date", start, end))
+
+
 def bookings_won(enriched: DataFrame, start: date = DEFAULTS.bookings_window[0],
                  end: date = DEFAULTS.bookings_window[1]) -> DataFrame:
     """USD New Business won in [start, end] by resolved close date."""
-    won = enriched.filter(_commercial() & (F.col("opportunity_type") == NEW_BUSINESS) & F.col("is_won")
-                          & F.col("is_monetary_valid") & _in_window("resolved_close_date", start, end))
+    won = enriched.filter(_is_booking(start, end))
     return won.agg(F.sum("amount_usd_at_close").alias("new_business_won_usd"),
                    F.count(F.lit(1)).alias("won_deals")).select(
         F.lit(start).alias("window_start"), F.lit(end).alias("window_end"), "new_business_won_usd", "won_deals")
@@ -164,8 +179,7 @@ def bookings_won(enriched: DataFrame, start: date = DEFAULTS.bookings_window[0],
 def win_rate(enriched: DataFrame, start: date = DEFAULTS.win_rate_window[0],
              end: date = DEFAULTS.win_rate_window[1]) -> DataFrame:
     """New Business wins over closed decisions in [start, end], by count."""
-    dec = enriched.filter(_commercial() & (F.col("opportunity_type") == NEW_BUSINESS) & F.col("is_closed")
-                          & _in_window("resolved_close_date", start, end))
+    dec = enriched.filter(_is_decision(start, end))
     return dec.agg(F.count_if(F.col("is_won")).alias("wins"), F.count(F.lit(1)).alias("decisions")).select(
         F.lit(start).alias("window_start"), F.lit(end).alias("window_end"), "wins", "decisions",
         double_ratio("wins", "decisions").alias("win_rate"))
@@ -200,14 +214,19 @@ def open_deals_by_stage(enriched: DataFrame, as_of: date = DEFAULTS.as_of) -> Da
             .orderBy("stage_order", "stage_asof"))
 
 
-def headline_metrics(active: DataFrame, won: DataFrame, rate: DataFrame, pipeline: DataFrame,
-                     as_of: date = DEFAULTS.as_of) -> DataFrame:
-    """One executive row from four one-row aggregates, money rounded half up to cents."""
+def headline_metrics(active: DataFrame, enriched: DataFrame, as_of: date = DEFAULTS.as_of,
+                     bookings_window: tuple[date, date] = DEFAULTS.bookings_window,
+                     win_rate_window: tuple[date, date] = DEFAULTS.win_rate_window) -> DataFrame:
+    """One executive row from active ARR and one pass over the deal fact, money rounded half up to cents."""
     cents = "decimal(38,2)"
-    row = one_row(active.select("active_arr_usd", "active_accounts"),
-                  won.select("new_business_won_usd"),
-                  rate.select("wins", "decisions", "win_rate"),
-                  pipeline.select("open_pipeline_usd", "valued_open_opportunities", "open_opportunities"))
+    booked, decided, still_open = _is_booking(*bookings_window), _is_decision(*win_rate_window), _is_open(as_of)
+    funnel = enriched.agg(
+        F.sum(F.when(booked, F.col("amount_usd_at_close"))).alias("new_business_won_usd"),
+        F.count_if(decided & F.col("is_won")).alias("wins"), F.count_if(decided).alias("decisions"),
+        F.sum(F.when(still_open, F.col("amount_usd_asof"))).alias("open_pipeline_usd"),
+        F.count_if(still_open & F.col("is_monetary_valid")).alias("valued_open_opportunities"),
+        F.count_if(still_open).alias("open_opportunities")).withColumn("win_rate", double_ratio("wins", "decisions"))
+    row = one_row(active.select("active_arr_usd", "active_accounts"), funnel)
     return row.select(
         F.lit(as_of).alias("as_of_date"),
         F.round("active_arr_usd", 2).cast(cents).alias("active_arr_usd"),

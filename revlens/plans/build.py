@@ -77,9 +77,7 @@ def warehouse_build(spark: SparkSession, tables_dir: str, out_dir: str | None =
     bridge = revenue.arr_bridge(movement).join(revenue.retention_rates(movement).drop("opening_arr_usd"),
                                                ["period_start", "period_end"])
     publish("mart_retention_metrics", bridge)
-    open_value = deals.open_deal_value(enriched, as_of)
-    headline = conform(deals.headline_metrics(revenue.active_arr(terms, fx, as_of), deals.bookings_won(enriched),
-                                              deals.win_rate(enriched), open_value, as_of), SCHEMAS["headline_metrics"])
+    headline = conform(deals.headline_metrics(revenue.active_arr(terms, fx, as_of), enriched, as_of), SCHEMAS["headline_metrics"])
     publish("mart_headline_metrics", headline)
     sinks.export_csv(spark.read.parquet(t["mart_headline_metrics"]), os.path.join(out, "exports", "headline_metrics"))
     publish("mart_pipeline_by_stage", conform(deals.open_deals_by_stage(enriched, as_of), SCHEMAS["open_deals_by_stage"]))

@@ -193,7 +193,7 @@ def bookings_won(spark: SparkSession, tables_dir: str, start: date = DEFAULTS.bo
 
 def win_rate(spark: SparkSession, tables_dir: str, start: date = DEFAULTS.win_rate_window[0],
              end: date = DEFAULTS.win_rate_window[1]) -> DataFrame:
-    return _out("win_rate", deals.win_rate(Warehouse(spark, tables_dir).enriched, start, end))
+    return _out("win_rate", deals.win_rate(Warehouse(spark, tables_dir).deal_states, start, end))
 
 
 def open_deal_value(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of) -> DataFrame:
@@ -211,12 +211,12 @@ def headline_metrics(spark: SparkSession, tables_dir: str, as_of: date = DEFAULT
 
 def sales_cycle_days(spark: SparkSession, tables_dir: str, start: date = DEFAULTS.win_rate_window[0],
                      end: date = DEFAULTS.win_rate_window[1]) -> DataFrame:
-    return _out("sales_cycle_days", deals.sales_cycle_days(Warehouse(spark, tables_dir).enriched, start, end))
+    return _out("sales_cycle_days", deals.sales_cycle_days(Warehouse(spark, tables_dir).deal_states, start, end))
 
 
 def stage_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Warehouse(spark, tables_dir)
-    growth = w.enriched.filter(F.coalesce("is_commercial_account", F.lit(False))
+    growth = w.deal_states.filter(F.coalesce("is_commercial_account", F.lit(False))
                                & F.col("opportunity_type").isin(list(GROWTH_TYPES)))
     return _out("stage_conversion_rates", deals.stage_conversion_rates(growth, w.history))
 
@@ -484,7 +484,7 @@ def _derived_ranges(w: Warehouse) -> list:
     monthly = revenue.arr_account_monthly(w.terms, w.fx)
     return [
         checks.check_value_range(monthly, F.col("arr_usd") < 0, "arr_snapshot_nonnegative"),
-        checks.check_value_range(w.headline, ~F.coalesce(F.col("active_arr_usd") > 0, F.lit(False)),
+        checks.check_value_range(w.active_arr, ~F.coalesce(F.round("active_arr_usd", 2) > 0, F.lit(False)),
                                  "headline_active_arr_positive"),
     ]
 
@@ -498,7 +498,7 @@ def _outcome(w: Warehouse) -> list:
 
 
 def _reconciles(w: Warehouse) -> list:
-    return [checks.check_reconciles(w.accounts_clean, w.hierarchy, w.headline, w.terms, w.as_of)]
+    return [checks.check_reconciles(w.accounts_clean, w.hierarchy, w.active_arr, w.terms, w.as_of)]
 
 
 def check_not_blank(spark, tables_dir):

@@ -86,6 +86,14 @@ class Warehouse:
     def enriched(self) -> DataFrame:
         return deals.enrich_opportunities(self.opportunities, self.accounts, self.history, self.fx, self.as_of)
 
+    @cached_property
+    def deal_states(self) -> DataFrame:
+        return deals.deal_states(self.opportunities, self.accounts, self.history, self.as_of)
+
+    @cached_property
+    def active_arr(self) -> DataFrame:
+        return revenue.active_arr(self.terms, self.fx, self.as_of)
+
     @cached_property
     def account_arr(self) -> DataFrame:
         return revenue.account_arr(self.terms, self.fx, self.as_of)
@@ -129,6 +137,4 @@ class Warehouse:
 
     @cached_property
     def headline(self) -> DataFrame:
-        return deals.headline_metrics(
-            revenue.active_arr(self.terms, self.fx, self.as_of),
-            deals.bookings_won(self.enriched), deals.win_rate(self.enriched), self.open_value, self.as_of)
+        return deals.headline_metrics(self.active_arr, self.enriched, self.as_of)

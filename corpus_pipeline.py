@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
+    groups = materialize(near_duplicates.near_duplicate_groups(docs), "groups")      # read twice below
     spare = groups.where("not kept and component_id is not null").select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
     # Equal rows are all marked as kept; they are few and go by their own key.

@@ -286,12 +286,16 @@ def stage_conversion_rates(deals: DataFrame, history: DataFrame) -> DataFrame:
             .orderBy("stage_name"))
 
 
-def bookings_coverage(pipeline: DataFrame, target_usd: float | None = None,
-                      quarter_start: date = date(2026, 7, 1), quarter_end: date = date(2026, 9, 30)) -> DataFrame:
-    """Open growth pipeline over the next quarter's bookings target (NULL without a target)."""
-    tgt = F.lit(target_usd).cast("double") if target_usd is not None else F.lit(None).cast("double")
-    return pipeline.select(
-        F.lit(quarter_start).alias("quarter_start"), F.lit(quarter_end).alias("quarter_end"),
-        "open_pipeline_usd", tgt.alias("bookings_target_usd"),
-        double_ratio("open_pipeline_usd", tgt).alias("pipeline_coverage"),
-        F.when(tgt.isNull(), F.lit("no bookings target was supplied")).otherwise(F.lit("target supplied")).alias("note"))
+def bookings_coverage(pipeline: DataFrame, targets: DataFrame, as_of: date = DEFAULTS.as_of) -> DataFrame:
+    """Open growth pipeline over the bookings target of the first quarter after as_of.
+
+    Coverage is NULL, with a note, where that quarter has no target yet.
+    """
+    months = as_of.year * 12 + (as_of.month - 1) // 3 * 3 + 3
+    start = date(months // 12, months % 12 + 1, 1)
+    target = targets.filter(F.col("quarter_start") == F.lit(start)).agg(F.max("target_usd").alias("bookings_target_usd"))
+    return one_row(pipeline.select("open_pipeline_usd"), target).select(
+        F.lit(start).alias("quarter_start"), F.last_day(F.add_months(F.lit(start), 2)).alias("quarter_end"),
+        "open_pipeline_usd", "bookings_target_usd",
+        double_ratio("open_pipeline_usd", "bookings_target_usd").alias("pipeline_coverage"),
+        F.when(F.col("bookings_target_usd").isNull(), F.lit("the quarter has no bookings target yet")).alias("note"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.config import DEFAULTS, GROWTH_TYPES
 from revlens.functions import conform
-from revlens.operators import account_view, checks, deals, quality, revenue, staging, usage
+from revlens.operators import account_view, checks, deals, quality, renewals, revenue, staging, usage
 from revlens.operators import accounts as acct
 from revlens.operators import fx as fxops
 from revlens.operators import health as hl
@@ -115,6 +115,17 @@ def account_arr(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_
     return _out("account_arr", Warehouse(spark, tables_dir, as_of).account_arr)
 
 
+def renewal_calendar(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of) -> DataFrame:
+    w = Warehouse(spark, tables_dir, as_of)
+    risk = hl.latest_health(w.health, as_of.replace(day=1))
+    return _out("renewal_calendar", renewals.renewal_calendar(w.terms, w.fx, risk, as_of))
+
+
+def arr_cohort_retention(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of) -> DataFrame:
+    w = Warehouse(spark, tables_dir, as_of)
+    return _out("arr_cohort_retention", renewals.arr_cohort_retention(w.terms, w.fx, as_of))
+
+
 def arr_stale_rate_fallback(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of) -> DataFrame:
     w = Warehouse(spark, tables_dir, as_of)
     return _out("arr_stale_rate_fallback", revenue.arr_stale_rate_fallback(w.terms, w.fx, as_of))
@@ -221,8 +232,9 @@ def stage_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _out("stage_conversion_rates", deals.stage_conversion_rates(growth, w.history))
 
 
-def bookings_coverage(spark: SparkSession, tables_dir: str, target_usd: float | None = None) -> DataFrame:
-    return deals.bookings_coverage(Warehouse(spark, tables_dir).open_value, target_usd)
+def bookings_coverage(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of) -> DataFrame:
+    w = Warehouse(spark, tables_dir, as_of)
+    return deals.bookings_coverage(w.open_value, w.raw.bookings_targets, as_of)
 
 
 # ---------------------------------------------------------------- accounts

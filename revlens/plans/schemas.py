@@ -33,6 +33,10 @@ SCHEMAS = {
         "new_arr decimal(38,8), expansion_arr decimal(38,8), contraction_arr decimal(38,8), "
         "churn_arr decimal(38,8), net_new_arr decimal(38,8), opening_accounts bigint, ending_accounts bigint"
     ),
+    "arr_cohort_retention": (
+        "cohort_quarter date, month_end date, months_since int, accounts bigint, "
+        "opening_arr_usd decimal(38,8), ending_arr_usd decimal(38,8), nrr double"
+    ),
     "arr_reactivation_split": (
         "period_start date, period_end date, new_logo_arr decimal(38,8), new_logo_accounts bigint, "
         "reactivation_arr decimal(38,8), reactivation_accounts bigint"
@@ -320,6 +324,10 @@ SCHEMAS = {
         "jan_feb_monthly_events double, apr_jun_monthly_events double, usage_ratio_post_vs_pre double, "
         "health_score double, renewal_risk string, days_to_contract_event int, next_contract_event_date date"
     ),
+    "renewal_calendar": (
+        "end_month date, renewal_risk string, accounts bigint, "
+        "ending_arr_usd decimal(38,8), secured_arr_usd decimal(38,8)"
+    ),
     "resolve_close_dates": (
         "opportunity_id string, created_date date, close_date date, is_closed boolean, "
         "first_close_transition_date date, resolved_close_date date, state_closed_date date"

@@ -53,6 +53,9 @@ RAW_SCHEMAS = {
     ),
 }
 
+# Set by planning, not extracted from a system, so ingestion does not log it.
+PLANNING_SCHEMAS = {"bookings_targets": "quarter_start date, quarter_end date, target_usd decimal(18,2)"}
+
 TABULAR_SOURCES = (
     "crm_users", "crm_accounts", "crm_opportunities", "crm_opportunity_stage_history",
     "billing_subscriptions", "fx_rates_daily",
@@ -65,7 +68,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one landed source table from `tables_dir` with its explicit schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spark.read.schema((RAW_SCHEMAS | PLANNING_SCHEMAS)[name]).parquet(table_path(tables_dir, name))
 
 
 class RawTables:
@@ -77,7 +80,7 @@ class RawTables:
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in RAW_SCHEMAS:
+        if name not in RAW_SCHEMAS and name not in PLANNING_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.tables_dir, name)

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-from revlens.sources.tables import RAW_SCHEMAS
+from revlens.sources.tables import PLANNING_SCHEMAS, RAW_SCHEMAS
 
 D = dt.date
 TS = dt.datetime
@@ -17,7 +17,7 @@ def write_tables(spark: SparkSession, folder: str, **tables) -> str:
     """Write every raw table (given rows as dicts; missing tables empty) under `folder`."""
     from pyspark.sql.types import StructType
 
-    for name, schema in RAW_SCHEMAS.items():
+    for name, schema in (RAW_SCHEMAS | PLANNING_SCHEMAS).items():
         st = StructType.fromDDL(schema)
         rows = tables.get(name, [])
         data = [tuple(r.get(f.name) for f in st.fields) for r in rows]

@@ -2,9 +2,9 @@
 
 A worklist starts with the text itself. Each layer is scanned, then unwrapped:
 URL escapes and Unicode escapes give a changed copy of the layer, a base64 run
-gives its content, decompressed where it is zlib or gzip data. Layers seen
-before are not taken again, so the list runs dry. Every character of a layer
-remembers the span of the original text it came from.
+gives its content, decompressed where it is zlib or gzip data. Every character
+of a layer remembers the span of the original text it came from. A layer seen
+before in the same place is not taken again, so the list runs dry.
 """
 
 from __future__ import annotations
@@ -108,7 +108,7 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
     A secret found in an inner layer spans the part of the text that encodes it.
     """
     base = scan(text)
-    found, seen = set(base), {text}
+    found, seen = set(base), set()
     layers: list[tuple[str, np.ndarray | None, np.ndarray | None]] = [(text, None, None)]
     while layers:
         layer, start, end = layers.pop()
@@ -126,8 +126,8 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
                 a, b = (m.start(), m.end()) if start is None else (start[m.start()], end[m.end() - 1])
                 inner.append((content, np.full(len(content), a), np.full(len(content), b)))
         for one in inner:
-            if one and one[0] not in seen:
-                seen.add(one[0])
+            if one and (key := (one[0], one[1].tobytes(), one[2].tobytes())) not in seen:
+                seen.add(key)
                 layers.append(one)
     return base, sorted(found)
 

@@ -9,7 +9,6 @@ before in the same place is not taken again, so the list runs dry.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
@@ -27,7 +26,15 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _WORDS = ("password", "passwd", "secret", "token", "api")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+# A run goes on in the next line if that line, up to a closing quote or bracket, holds nothing else.
+_BASE64 = re.compile(r"""[A-Za-z0-9+/_-]{16,}+(?:\r?\n[\x20\t]*+[A-Za-z0-9+/_-]++(?=["'`<)\]},;=]|[\x20\t]*+(?:[\r\n]|\Z)))*+={0,2}""")
+_STANDARD = str.maketrans("-_", "+/")
+_TEXT = re.compile(    # UTF-8 without control characters other than white space
+    rb"(?:[\t-\r\x20-~]++|[\xc2-\xdf][\x80-\xbf]|\xe0[\xa0-\xbf][\x80-\xbf]|[\xe1-\xec\xee\xef][\x80-\xbf]{2}|\xed[\x80-\x9f][\x80-\xbf]"
+    rb"|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}|\xf4[\x80-\x8f][\x80-\xbf]{2})++")
+_PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
+SHORTEST = 14            # bytes of the shortest secret, token= and eight characters
 UNPACKED_BYTES = 64 << 20    # a compressed layer is read up to here, so that a tiny text cannot fill a task's memory
 
 
@@ -62,15 +69,77 @@ def _as_text(data: bytes) -> str | None:
     return text if not re.search(r"[\x00-\x08\x0e-\x1f\x7f]", text) else None
 
 
-def _from_base64(run: str) -> str | None:
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-    except (binascii.Error, ValueError):
+def _blocks(layer: str) -> Iterator[tuple[list[tuple[int, int]], int]]:
+    """Base64 runs as the spans of their lines, and the end with padding.
+
+    Encoders wrap long output at a fixed width, so a line longer than the one
+    before it starts a run of its own.
+    """
+    for m in _BASE64.finditer(layer):
+        lines: list[tuple[int, int]] = []
+        for line in _LINE.finditer(layer, m.start(), m.end()):
+            if lines and line.end() - line.start() > lines[-1][1] - lines[-1][0]:
+                yield lines, lines[-1][1]
+                lines = []
+            lines.append(line.span())
+        yield lines, m.end()
+
+
+def _alignments(body: str) -> Iterator[tuple[int, bytes]]:
+    """What a run stands for when read from each of its first four characters.
+
+    One of them is in step with the encoder, whatever letters or path precede
+    its output; those give some stray bytes before the content.
+    """
+    for shift in range(min(4, len(body))):
+        size = len(body) - shift
+        size -= size % 4 == 1
+        yield shift, binascii.a2b_base64(body[shift:shift + size] + "=" * (-size % 4))
+
+
+def _from_base64(layer: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Texts encoded in a layer, with the span of the layer behind every character.
+
+    A character spans the line or lines that encode it, as far as they belong
+    to the text. Compressed content spans its whole run.
+    """
+    for lines, stop in _blocks(layer):
+        body = "".join([layer[a:b] for a, b in lines]).translate(_STANDARD)
+        begin, finish = np.array(lines).T
+        finish[-1] = stop
+        offset = np.cumsum(np.append(0, [b - a for a, b in lines[:-1]]))
+
+        def line_of(place: np.ndarray | int) -> np.ndarray:
+            return np.searchsorted(offset, place, "right") - 1
+
+        def head(place: int) -> int:
+            if place:                       # a path before the run ends with a slash, which no secret encodes
+                place = body.find("/", place, place + 4) + 1 or place
+            return int(begin[line_of(place)] + place - offset[line_of(place)])
+
+        for shift, data in _alignments(body):
+            for m in _TEXT.finditer(data):
+                if m.end() - m.start() < SHORTEST:
+                    continue
+                at = m.start() + np.flatnonzero(np.frombuffer(m[0], np.uint8) & 0xC0 != 0x80)
+                last = shift + (np.append(at[1:], m.end()) * 8 - 1) // 6
+                end = finish[line_of(last)]
+                if last[-1] < len(body) - 1:
+                    end = np.minimum(end, begin[line_of(last[-1])] + last[-1] + 1 - offset[line_of(last[-1])])
+                start = np.maximum(begin[line_of(shift + at * 4 // 3)], head(int(shift + m.start() * 4 // 3)))
+                yield m[0].decode(), np.minimum(start, end - 1), end
+            for m in _PACKED.finditer(data):
+                content = _unpacked_text(data[m.start():])
+                if content:
+                    yield content, np.full(len(content), head(shift + m.start() * 4 // 3)), np.full(len(content), stop)
+                    break
+
+
+def _unpacked_text(data: bytes) -> str | None:
+    seen = {data}
+    data = _unpack(data)
+    if data in seen:
         return None
-    seen = set()
     while data not in seen:                 # data may be compressed more than once
         seen.add(data)
         data = _unpack(data)
@@ -120,11 +189,8 @@ def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
                 if start is None:
                     start, end = np.arange(len(layer)), np.arange(1, len(layer) + 1)
                 inner.append(_substituted(layer, start, end, pattern))
-        for m in _BASE64.finditer(layer):
-            content = _from_base64(m[0])
-            if content:
-                a, b = (m.start(), m.end()) if start is None else (start[m.start()], end[m.end() - 1])
-                inner.append((content, np.full(len(content), a), np.full(len(content), b)))
+        for content, a, b in _from_base64(layer):
+            inner.append((content, a, b) if start is None else (content, start[a], end[b - 1]))
         for one in inner:
             if one and (key := (one[0], one[1].tobytes(), one[2].tobytes())) not in seen:
                 seen.add(key)

@@ -2,17 +2,21 @@
 
 A worklist starts with the text itself. Each layer is scanned, then unwrapped:
 URL escapes and Unicode escapes give a changed copy of the layer, a base64 run
-gives its content, decompressed where it is zlib or gzip data. Every character
-of a layer remembers the span of the original text it came from. A layer seen
-before in the same place is not taken again, so the list runs dry.
+gives its content. Every character of a layer remembers the span of the
+original text it came from. A layer seen before in the same place is not taken
+again, so the list runs dry. Zlib and gzip data is unpacked and searched piece
+by piece, whatever its size, and spans the run that encodes it.
 """
 
 from __future__ import annotations
 
 import binascii
+import codecs
+import hashlib
+import itertools
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +39,8 @@ _TEXT = re.compile(    # UTF-8 without control characters other than white space
     rb"|\xf0[\x90-\xbf][\x80-\xbf]{2}|[\xf1-\xf3][\x80-\xbf]{3}|\xf4[\x80-\x8f][\x80-\xbf]{2})++")
 _PACKED = re.compile(rb"\x1f\x8b\x08|x[\x01\x5e\x9c\xda]")
 SHORTEST = 14            # bytes of the shortest secret, token= and eight characters
-UNPACKED_BYTES = 64 << 20    # a compressed layer is read up to here, so that a tiny text cannot fill a task's memory
+PIECE = 1 << 20          # compressed data is unpacked and read in pieces of this size, so that a tiny text cannot fill a task's memory
+OVERLAP = 1 << 16        # characters read again with the next piece
 
 
 def scan(text: str) -> list[tuple[int, int, int]]:
@@ -50,14 +55,93 @@ def scan(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _unpack(data: bytes) -> bytes:
-    """Content of zlib or gzip data, else the data itself."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and (data[0] * 256 + data[1]) % 31 == 0:
-        try:
-            return zlib.decompressobj(47).decompress(data, UNPACKED_BYTES)
-        except zlib.error:
-            return data
-    return data
+def _is_packed(data: bytes) -> bool:
+    """Whether zlib or gzip data starts here."""
+    try:
+        return bool(_PACKED.match(data) and zlib.decompressobj(47).decompress(data[:4096], 4096))
+    except zlib.error:
+        return False
+
+
+def _unpack(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """Content of zlib or gzip data, one member after another, up to the end or the first flaw."""
+    engine, fresh = zlib.decompressobj(47), True
+    try:
+        for piece in pieces:
+            while piece := piece.lstrip(b"\0") if fresh else piece:      # members may be padded with zeros
+                content = engine.decompress(piece, PIECE)
+                if content:
+                    yield content
+                piece, fresh = engine.unconsumed_tail, engine.eof
+                if fresh:
+                    piece, engine = engine.unused_data, zlib.decompressobj(47)
+        yield engine.flush()
+    except zlib.error:
+        return
+
+
+def _levels(data: bytes) -> Iterator[Iterator[bytes]]:
+    """Content of compressed data, then the content of that if it is compressed again, and so on."""
+    def content() -> Iterator[bytes]:
+        pieces = (data[at:at + OVERLAP] for at in range(0, len(data), OVERLAP))
+        for _ in range(depth):
+            pieces = _unpack(pieces)
+        return pieces
+
+    depth, seen = 1, set()
+    while True:
+        yield content()
+        digest, size = hashlib.blake2b(), 0
+        for piece in content():
+            if not size and not _is_packed(piece):
+                return
+            digest.update(piece)
+            size += len(piece)
+        if not size or digest.digest() in seen:     # some data unpacks to itself
+            return
+        seen.add(digest.digest())
+        if size <= PIECE:
+            data, depth = b"".join(content()), 1
+        else:
+            depth += 1
+
+
+def _read(pieces: Iterator[bytes]) -> Iterator[tuple[set[int], list[bytes]]]:
+    """Kinds of secrets in a stream of bytes, and compressed data encoded in it, piece by piece."""
+    decoder = codecs.getincrementaldecoder("utf-8")("replace")
+    text, fresh, size = "", [], 0
+    for piece in itertools.chain(pieces, [None]):
+        fresh.append(decoder.decode(piece or b"", piece is None))
+        size += len(fresh[-1])
+        if piece is not None and size < max(PIECE, len(text)):
+            continue
+        text = "".join([text, *fresh])
+        found, packed = _search(text)
+        keep = max(0, len(text) - OVERLAP)
+        keep = text.find("\n", keep, keep + OVERLAP // 2) + 1 or keep
+        if piece is not None:                       # compressed data that may go on is taken whole with the next piece
+            keep = min([keep, *(a for _, a, b in packed if b + 100 >= len(text))])
+            packed = [p for p in packed if p[2] + 100 < len(text)]
+        yield {kind for _, kind, _ in found}, [data for data, _, _ in packed]
+        text, fresh, size = text[keep:], [], 0
+
+
+def _packed_kinds(data: bytes) -> set[int]:
+    """Kinds of secrets in compressed data and all layers within it."""
+    kinds, seen = set(), {hashlib.blake2b(data).digest()}
+    reading = [itertools.chain.from_iterable(map(_read, _levels(data)))]
+    while reading and len(kinds) < len(KINDS):
+        more, packed = next(reading[-1], (None, []))
+        if more is None:
+            reading.pop()
+            continue
+        kinds |= more
+        for inner in packed:
+            digest = hashlib.blake2b(inner).digest()
+            if digest not in seen:
+                seen.add(digest)
+                reading.append(itertools.chain.from_iterable(map(_read, _levels(inner))))
+    return kinds
 
 
 def _as_text(data: bytes) -> str | None:
@@ -97,11 +181,11 @@ def _alignments(body: str) -> Iterator[tuple[int, bytes]]:
         yield shift, binascii.a2b_base64(body[shift:shift + size] + "=" * (-size % 4))
 
 
-def _from_base64(layer: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """Texts encoded in a layer, with the span of the layer behind every character.
+def _from_base64(layer: str) -> Iterator[tuple[str, np.ndarray, np.ndarray] | tuple[bytes, int, int]]:
+    """Texts encoded in a layer, with the span of the layer behind every character, and compressed data with its span.
 
     A character spans the line or lines that encode it, as far as they belong
-    to the text. Compressed content spans its whole run.
+    to the text. Compressed data spans its whole run.
     """
     for lines, stop in _blocks(layer):
         body = "".join([layer[a:b] for a, b in lines]).translate(_STANDARD)
@@ -129,23 +213,11 @@ def _from_base64(layer: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
                 start = np.maximum(begin[line_of(shift + at * 4 // 3)], head(int(shift + m.start() * 4 // 3)))
                 yield m[0].decode(), np.minimum(start, end - 1), end
             for m in _PACKED.finditer(data):
-                content = _unpacked_text(data[m.start():])
-                if content:
-                    yield content, np.full(len(content), head(shift + m.start() * 4 // 3)), np.full(len(content), stop)
+                if _is_packed(data[m.start():m.start() + 4096]):
+                    yield data[m.start():], head(shift + m.start() * 4 // 3), stop
                     break
 
 
-def _unpacked_text(data: bytes) -> str | None:
-    seen = {data}
-    data = _unpack(data)
-    if data in seen:
-        return None
-    while data not in seen:                 # data may be compressed more than once
-        seen.add(data)
-        data = _unpack(data)
-    return _as_text(data)
-
-
 def _unescape(run: str) -> str | None:
     if run[0] == "%":
         return _as_text(bytes.fromhex(run.replace("%", "")))
@@ -171,31 +243,45 @@ def _substituted(text: str, start: np.ndarray, end: np.ndarray, pattern: re.Patt
     return "".join([*parts, text[at:]]), np.concatenate([*starts, start[at:]]), np.concatenate([*ends, end[at:]])
 
 
-def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
-    """Secrets of the text itself, and all secrets with those of its inner layers.
-
-    A secret found in an inner layer spans the part of the text that encodes it.
-    """
-    base = scan(text)
-    found, seen = set(base), set()
+def _search(text: str) -> tuple[set[tuple[int, int, int]], list[tuple[bytes, int, int]]]:
+    """Secrets of a text and its inner layers, and the compressed data in them with its span."""
+    found, packed, seen = set(), [], set()
     layers: list[tuple[str, np.ndarray | None, np.ndarray | None]] = [(text, None, None)]
     while layers:
         layer, start, end = layers.pop()
-        if start is not None:
-            found |= {(int(start[a]), kind, int(end[b - 1])) for a, kind, b in scan(layer)}
+        found |= {(a, kind, b) if start is None else (int(start[a]), kind, int(end[b - 1])) for a, kind, b in scan(layer)}
         inner = []
+        for content, a, b in _from_base64(layer):
+            if start is not None:
+                a, b = start[a], end[b - 1]
+            if isinstance(content, bytes):
+                packed.append((content, int(a), int(b)))
+            else:
+                inner.append((content, a, b))
         for pattern, sign in ((_URL, "%"), (_UNICODE, "\\u")):
             if sign in layer and pattern.search(layer):
                 if start is None:
                     start, end = np.arange(len(layer)), np.arange(1, len(layer) + 1)
                 inner.append(_substituted(layer, start, end, pattern))
-        for content, a, b in _from_base64(layer):
-            inner.append((content, a, b) if start is None else (content, start[a], end[b - 1]))
         for one in inner:
             if one and (key := (one[0], one[1].tobytes(), one[2].tobytes())) not in seen:
                 seen.add(key)
                 layers.append(one)
-    return base, sorted(found)
+    return found, packed
+
+
+def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """Secrets of the text itself, and all secrets with those of its inner layers.
+
+    A secret found in an inner layer spans the part of the text that encodes it.
+    """
+    found, packed = _search(text)
+    kinds: dict[bytes, set[int]] = {}
+    for data, start, end in packed:
+        if data not in kinds:
+            kinds[data] = _packed_kinds(data)
+        found |= {(start, kind, end) for kind in kinds[data]}
+    return scan(text), sorted(found)
 
 
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))

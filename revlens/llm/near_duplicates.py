@@ -2,7 +2,7 @@
 
 Documents with the same set of word shingles are one node. Nodes that share a
 band of their min-hash signature fall into one candidate cluster. Inside a
-cluster the packed low bits of the minima estimate every pair's similarity,
+cluster two packed bits of each minimum estimate every pair's similarity,
 corrected for chance agreement; pairs that could reach the threshold and are
 not joined yet are compared on their full sets. Large clusters are cut into
 tiles, and every pair of tiles is a group of its own.
@@ -19,26 +19,33 @@ from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
 from revlens.llm.group_join import join_groups
-from revlens.llm.shingles import HASHES, min_hashes, shingle_set
+from revlens.llm.shingles import HASHES, _mix, min_hashes, shingle_set
 from revlens.session import materialize
 
 BANDS = 40               # 5 minima in each: a pair at 0.75 shares a band with probability 0.99998
 SIMILARITY = 0.75
 TILE = 800               # distinct sets compared with each other at once
 _DOUBT = 5.0             # standard errors allowed below the threshold before a pair is dismissed
+_SMALL = 100             # shingles; smaller sets are cheap to compare in full and are
+_SMALL_DOUBT = 8.0       # dismissed only from here: a true link is lost less than once in 10**8 times
 
 _PRINTS = ("doc_id long, text_key long, n_shingles long, set_key binary, signature binary, bands array<long>")
 
 
 def pack_low_bits(minima: np.ndarray) -> bytes:
-    """The two low bits of every minimum, as two bit planes."""
+    """Two bits of every minimum, as two bit planes.
+
+    The minima are scattered first. Their own low bits would agree or differ
+    for the same two shingles under all hash functions.
+    """
+    minima = _mix(minima.astype(np.uint64))
     return np.packbits(minima & 1).tobytes() + np.packbits((minima >> 1) & 1).tobytes()
 
 
 def estimate_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Estimated Jaccard similarity of each packed signature in `a` with each in `b`.
 
-    Two different minima agree in two low bits once in four times, so the
+    Two different minima agree in their two bits once in four times, so the
     share of agreeing positions m is corrected to (m - 1/4) / (3/4).
     """
     half = a.shape[1] // 2
@@ -91,7 +98,7 @@ def _links_in_tiles(members: pa.Table) -> pa.Table:
         return x
 
     chance = SIMILARITY + (1 - SIMILARITY) / 4
-    floor = SIMILARITY - _DOUBT * np.sqrt(chance * (1 - chance) / HASHES) / 0.75
+    floor = SIMILARITY - np.where(sizes < _SMALL, _SMALL_DOUBT, _DOUBT) * np.sqrt(chance * (1 - chance) / HASHES) / 0.75
     first, second, guess = [], [], []
     across = tile.min() != tile.max()
     for at in range(0, len(keys), 128):

@@ -22,18 +22,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
+    """One document of each near-duplicate group: the one with the smallest id. Texts without words all stay."""
     groups = materialize(near_duplicates.near_duplicate_groups(docs), "groups")      # read twice below
-    spare = groups.where("not kept and component_id is not null").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    # Equal rows are all marked as kept; they are few and go by their own key.
-    repeated = groups.where("kept").groupBy("doc_id", "text_key").count().where("count > 1").select("doc_id", "text_key")
+    first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("component_key"))
+    pair = [F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")]
+    spare = groups.where(~first).select(pair)
+    # Rows equal in id and text are all first in their group; they are few and go by their own key.
+    repeated = groups.where(first & (F.col("n_shingles") > 0)).groupBy(pair).count().where("count > 1").drop("count")
     met = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
     left = docs.join(spare, met, "left_anti")
-    again = materialize(repeated.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")), "repeated")
+    again = materialize(repeated, "repeated")
     if not again.take(1):
         return left
-    return left.join(again, met, "left_anti").unionAll(left.join(again, met, "left_semi").dropDuplicates(["doc_id"]))
+    return left.join(again, met, "left_anti").unionAll(left.join(again, met, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

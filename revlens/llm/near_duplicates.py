@@ -132,7 +132,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     Documents are linked when their sets of distinct five-word shingles have a
     Jaccard similarity of at least 0.75; groups are closed under links. Returns
     `doc_id`, `text_key` (xxhash64 of the text), `n_shingles`, `component_id`
-    (smallest doc_id of the group) and `kept` (doc_id = component_id).
+    (smallest doc_id of the group), `component_key` (text_key of the group's
+    first row by doc_id, NULL last, then text_key) and `kept` (doc_id =
+    component_id).
 
     NULL and wordless texts have no shingles and form groups of their own. A
     text of fewer than five words is one shingle. Repeated rows are linked like
@@ -142,7 +144,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     keyed = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     prints = materialize(keyed.select("doc_id", "text_key", "text").mapInArrow(_fingerprints, _PRINTS), "prints")
     sets = materialize(prints.where("set_key is not null").groupBy("set_key").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("at"), F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
+        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_key")).alias("at"), F.count("*").alias("copies"),
         F.first("signature").alias("signature"), F.first("bands").alias("bands")), "sets")
 
     banded = sets.select("set_key", F.explode("bands").alias("band"))
@@ -159,11 +161,12 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     grouped = texts.select("component", "set_key", "signature", "text", "tile", F.explode(meetings).alias("pair"))
     links = grouped.groupBy("component", "pair").applyInArrow(_links_in_tiles, "a binary, b binary")
 
-    linked = sets.select("set_key", "first_id", "copies").join(
+    linked = sets.select("set_key", "at", "copies").join(
         connected_components(links), F.col("set_key") == F.col("node"), "left").withColumn("group", F.coalesce("component", "set_key"))
-    smallest = linked.groupBy("group").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n_rows"))
-    labelled = join_groups(linked, smallest, "group").select("set_key", "component_id", F.col("copies").alias("n_rows"))
+    smallest = linked.groupBy("group").agg(F.min("at").alias("first"), F.count("*").alias("n_rows"))
+    labelled = join_groups(linked, smallest, "group").select(
+        "set_key", F.col("first.doc_id").alias("component_id"), F.col("first.text_key").alias("component_key"), F.col("copies").alias("n_rows"))
     rows = prints.select("doc_id", "text_key", "n_shingles", "set_key")
-    alone = rows.where("set_key is null").withColumn("component_id", F.col("doc_id"))
+    alone = rows.where("set_key is null").withColumn("component_id", F.col("doc_id")).withColumn("component_key", F.col("text_key"))
     return join_groups(rows, labelled, "set_key").unionByName(alone).drop("set_key").withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import (
-    mixing, near_duplicates, packing, secret_scan, sharding, token_counts, toxicity, vector_duplicates, vector_search,
+    collocations, exact_duplicates, mixing, near_duplicates, packing, secret_scan, sharding, token_counts, toxicity, vector_duplicates,
+    vector_search,
 )
 from revlens.llm.vectors import vector_rows
 from revlens.session import materialize
@@ -29,6 +30,16 @@ def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", F.col("n_shingles").cast("long"), "component_id", "kept")
 
 
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of equal texts of every document; the row with the largest id stays."""
+    return exact_duplicates.exact_duplicates(read(spark, tables_dir, "documents"), keep="largest")
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return collocations.collocations(read(spark, tables_dir, "documents"))
+
+
 def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and near-duplicate component of every embedding."""
     return vector_duplicates.near_duplicate_vectors(read(spark, tables_dir, "embeddings"))

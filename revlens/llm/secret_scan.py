@@ -191,7 +191,7 @@ def _from_base64(layer: str) -> Iterator[tuple[str, np.ndarray, np.ndarray] | tu
         body = "".join([layer[a:b] for a, b in lines]).translate(_STANDARD)
         begin, finish = np.array(lines).T
         finish[-1] = stop
-        offset = np.cumsum(np.append(0, [b - a for a, b in lines[:-1]]))
+        offset = np.cumsum([0, *[b - a for a, b in lines[:-1]]])
 
         def line_of(place: np.ndarray | int) -> np.ndarray:
             return np.searchsorted(offset, place, "right") - 1

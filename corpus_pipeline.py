@@ -13,32 +13,30 @@ from pyspark.sql import functions as F
 
 from revlens.llm import mixing, near_duplicates, packing, secret_scan, toxicity
 from revlens.llm.jobs import read
+from revlens.llm.rows import bound_batches, numbered_copies, row_key
 from revlens.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier chain, fitted on the labelled ones, does not find toxic."""
+    bound_batches(spark)
     return toxicity.acceptable_documents(docs, toxicity.fit_chain(docs, read(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id. Texts without words all stay."""
-    groups = materialize(near_duplicates.near_duplicate_groups(docs), "groups")      # read twice below
+    bound_batches(spark)
+    groups = near_duplicates.near_duplicate_groups(docs)
     first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("component_key"))
-    pair = [F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")]
-    spare = groups.where(~first).select(pair)
-    # Rows equal in id and text are all first in their group; they are few and go by their own key.
-    repeated = groups.where(first & (F.col("n_shingles") > 0)).groupBy(pair).count().where("count > 1").drop("count")
-    met = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    left = docs.join(spare, met, "left_anti")
-    again = materialize(repeated, "repeated")
-    if not again.take(1):
-        return left
-    return left.join(again, met, "left_anti").unionAll(left.join(again, met, "left_semi").dropDuplicates(["doc_id", "text"]))
+    wordless = F.col("n_shingles") == 0
+    staying = groups.where(first | wordless).select(*row_key(text_key="text_key"), wordless.alias("wordless")).distinct()
+    met = numbered_copies(docs).join(staying, ["id_key", "text_key"]).where("copy = 1 or wordless")
+    return met.select(*[F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets masked in their texts."""
+    bound_batches(spark)
     return secret_scan.mask_documents(docs)
 
 
@@ -49,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place of every document's tokens in sequences of 4096."""
+    bound_batches(spark)
     return packing.pack_pieces(packing.token_pieces(docs))
 
 

@@ -127,8 +127,8 @@ def format_chats(conversations: DataFrame, tokenizer_path: str | None = None) ->
     Returns `conv_id`, `n_turns`, `input_ids` array<int>, `loss_mask`
     array<tinyint> of the same length, and `formatted`, the readable form.
 
-    Turns are ordered by `turn`, equal numbers by role and then by token ids,
-    NULL first. NULL roles and texts count as empty; repeated rows are turns of
+    Turns are ordered by `turn`, equal numbers by role and then by text, NULL
+    first. NULL roles and texts count as empty; repeated rows are turns of
     their own; conversations without an id form one sequence. Texts are encoded
     before they are gathered, so only ids are held together per conversation.
     Other columns are ignored.
@@ -146,9 +146,16 @@ def format_chats(conversations: DataFrame, tokenizer_path: str | None = None) ->
 
     def splice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = ChatCodec(path)
+
+        def ordered(turns: list[dict]) -> list[dict]:
+            if len({t["turn"] for t in turns}) == len(turns):
+                return turns
+            return sorted(turns, key=lambda t: (t["turn"] is not None, t["turn"] or 0, t["role"] is not None, t["role"] or "",
+                                                unescape(codec.decode(np.frombuffer(t["body"], np.int32)))))
+
         for batch in batches:
             rows = [codec.assemble([(t["role"], np.frombuffer(t["head"], np.int32), np.frombuffer(t["body"], np.int32))
-                                    for t in turns]) for turns in batch.column("turns").to_pylist()]
+                                    for t in ordered(turns)]) for turns in batch.column("turns").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("conv_id"), pa.array([len(t) for t in batch.column("turns")], pa.int64()),
                  pa.array([ids for ids, _ in rows], pa.list_(pa.int32())),

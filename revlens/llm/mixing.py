@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.ordered import running_totals
+from revlens.llm.rows import numbered_copies, row_key
 from revlens.session import materialize
 
 WEIGHTS = (5, 2, 1)      # by rank of the source name, repeating
@@ -85,15 +86,13 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     Keeps the columns and their order. A NULL or wordless text has nothing to
     take and is left out.
     """
-    taken = mix_sources(documents, **options).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "size", "taken").dropDuplicates(["_id", "_key"])
-    full = F.floor(F.col("_m.taken") / F.col("_m.size"))
-    rest = (F.col("_m.taken") % F.col("_m.size")).cast("int")
-    parts = F.concat(F.array_repeat(F.lit(0), full.cast("int")), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<int>")))
-    met = documents.alias("_d").join(taken.alias("_m"), F.col("_d.doc_id").cast("long").eqNullSafe(F.col("_m._id"))
-                                     & (F.xxhash64("_d.text") == F.col("_m._key")))
-    copies = met.select("_d.*", F.explode(parts).alias("_words"))
-    text = F.when(F.col("_words") == 0, F.col("text")).otherwise(first_words("text", "_words"))
-    changed = {"text": text} | ({"n_chars": F.when(F.col("_words") == 0, F.col("n_chars")).otherwise(
-        F.length(first_words("text", "_words")))} if "n_chars" in documents.columns else {})
-    return copies.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in documents.columns])
+    taken = mix_sources(documents, **options).where("taken > 0").groupBy(*row_key(text_key="text_key")).agg(
+        F.first("size").alias("size"), F.sum("taken").alias("taken"))       # repeated rows are one text with a larger share
+    met = numbered_copies(documents).where("copy = 1").join(taken, ["id_key", "text_key"])
+    full = F.array_repeat(F.lit(0), F.floor(F.col("taken") / F.col("size")).cast("int"))
+    rest = (F.col("taken") % F.col("size")).cast("int")
+    copies = met.select("row", F.explode(F.concat(full, F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<int>")))).alias("words"))
+    row, whole = F.col("row"), F.col("words") == 0
+    text = F.when(whole, row["text"]).otherwise(first_words(row["text"], "words"))
+    changed = {"text": text, "n_chars": F.when(whole, row["n_chars"]).otherwise(F.length(text)) if "n_chars" in documents.columns else None}
+    return copies.select(*[changed.get(c, row[c]).alias(c) for c in documents.columns])

@@ -133,4 +133,4 @@ def test_scores_of_huge_counts_are_exact(spark, monkeypatch):
     a, left, right, n = 10**13 + 7, 3 * 10**13 + 1, 10**13 + 9, 10**15 + 3
     phrases = spark.createDataFrame([("en", "p q", 2, a), ("en", "p", 1, left), ("en", "q", 1, right)], "lang string, phrase string, size int, f long")
     monkeypatch.setattr(collocations, "count_phrases", lambda *_: (phrases, spark.createDataFrame([("en", n)], "lang string, n long")))
-    assert collocations.collocations(None).first()["score"] == 1000 * a * n // (left * right)
+    assert collocations.collocations(phrases).first()["score"] == 1000 * a * n // (left * right)

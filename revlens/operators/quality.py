@@ -106,8 +106,10 @@ def audit_future_transitions(history: DataFrame, as_of: date = DEFAULTS.as_of) -
     return _row(history, "future_transitions", F.count_if(utc_date("changed_at") > F.lit(as_of)))
 
 
-def audit_currency_mismatch(opps: DataFrame, accounts: DataFrame) -> DataFrame:
-    j = opps.select("account_id", "currency").join(accounts.select("account_id", "billing_currency"), "account_id")
+def audit_currency_mismatch(opps: DataFrame, raw_accounts: DataFrame) -> DataFrame:
+    """Deals in another currency than their account is billed in; a blank billing currency differs, a NULL does not."""
+    billed = raw_accounts.select(clean_text("account_id").alias("account_id"), clean_text("billing_currency").alias("billing_currency"))
+    j = opps.select("account_id", "currency").join(billed, "account_id")
     return _row(j, "currency_mismatch", F.count_if(F.col("currency") != F.col("billing_currency")))
 
 

@@ -141,25 +141,16 @@ def flag_future_events(events: DataFrame, as_of: date = DEFAULTS.as_of) -> DataF
 def dedupe_events(raw: DataFrame, as_of: date = DEFAULTS.as_of) -> DataFrame:
     """One row per event_id: the first-received delivery, trimmed, with the future flag.
 
-    A hash aggregate with `min_by` on the arrival order picks the first
-    delivery per id. Unlike a window it needs no sort, and its partial
-    aggregation already drops redeliveries that share a map task.
+    Redeliveries are rare, so the ids that occur more than once are found from
+    the id column alone. All other rows pass as they are read; only the repeated
+    ones are gathered by id and reduced to the delivery that arrived first.
     """
-    payload = F.struct("account_id", "user_email", "event_name", "event_ts", "session_id", "ingest_seq")
-    first = (raw.groupBy("event_id")
-             .agg(F.min_by(payload, F.col("ingest_seq")).alias("e"))
-             .select("event_id", "e.*"))
-    return first.select(
-        "event_id",
-        clean_text("account_id").alias("account_id"),
-        F.lower(clean_text("user_email")).alias("user_email"),
-        clean_text("event_name").alias("event_name"),
-        "event_ts",
-        utc_date("event_ts").alias("event_date"),
-        clean_text("session_id").alias("session_id"),
-        "ingest_seq",
-        (utc_date("event_ts") > F.lit(as_of)).alias("is_future_event"),
-    )
+    repeated = raw.groupBy("event_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("event_id").alias("_id"))
+    same = F.col("event_id").eqNullSafe(F.col("_id"))
+    payload = [c for c in raw.columns if c != "event_id"]
+    again = (raw.join(repeated, same, "left_semi").groupBy("event_id")
+             .agg(F.min_by(F.struct(*payload), F.col("ingest_seq")).alias("e")).select("event_id", "e.*"))
+    return clean_event_rows(raw.join(repeated, same, "left_anti").unionByName(again), as_of)
 
 
 def clean_event_rows(raw: DataFrame, as_of: date = DEFAULTS.as_of) -> DataFrame:

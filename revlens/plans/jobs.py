@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.config import DEFAULTS, GROWTH_TYPES
 from revlens.functions import conform
-from revlens.operators import account_view, checks, deals, quality, renewals, revenue, staging, usage
+from revlens.operators import account_view, checks, deals, findings, funnel_flow, quality, reconciliation, renewals, revenue, staging, usage
 from revlens.operators import accounts as acct
 from revlens.operators import fx as fxops
 from revlens.operators import health as hl
@@ -278,6 +278,22 @@ def reengagement_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _out("reengagement_candidates", account_view.reengagement_candidates(w.account_360))
 
 
+def pipeline_velocity(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of) -> DataFrame:
+    w = Warehouse(spark, tables_dir, as_of)
+    stays = funnel_flow.stage_stays(w.deal_states, w.history, as_of)
+    return _out("pipeline_velocity", funnel_flow.pipeline_velocity(stays, w.accounts_clean))
+
+
+def open_deals_bridge(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of) -> DataFrame:
+    w = Warehouse(spark, tables_dir, as_of)
+    return _out("open_deals_bridge", funnel_flow.open_deals_bridge(w.deal_states, w.fx, as_of))
+
+
+def crm_billing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return _out("crm_billing_reconciliation", reconciliation.crm_billing_reconciliation(w.opportunities, w.subscriptions))
+
+
 # ---------------------------------------------------------------- usage
 def usage_account_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _out("usage_account_monthly", Warehouse(spark, tables_dir).usage_monthly)
@@ -322,7 +338,7 @@ def _audits(w: Warehouse) -> dict:
         "audit_shared_domains": lambda: quality.audit_shared_domains(r.crm_accounts),
         "audit_missing_history": lambda: quality.audit_missing_history(w.opportunities, w.history),
         "audit_future_transitions": lambda: quality.audit_future_transitions(w.history, w.as_of),
-        "audit_currency_mismatch": lambda: quality.audit_currency_mismatch(w.opportunities, w.accounts_clean),
+        "audit_currency_mismatch": lambda: quality.audit_currency_mismatch(w.opportunities, r.crm_accounts),
         "audit_health_coverage": lambda: quality.audit_health_coverage(w.health),
     }
 
@@ -414,6 +430,11 @@ def audit_report_from(w: Warehouse) -> DataFrame:
     return quality.audit_report(rows)
 
 
+def audit_findings(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of) -> DataFrame:
+    w = Warehouse(spark, tables_dir, as_of)
+    return _out("audit_findings", findings.audit_findings(w.raw, w.chain, w.health_items, w.health, as_of))
+
+
 def audit_report(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of) -> DataFrame:
     return _out("audit_report", audit_report_from(Warehouse(spark, tables_dir, as_of)))
 

@@ -387,4 +387,18 @@ SCHEMAS = {
     "win_rate": (
         "window_start date, window_end date, wins bigint, decisions bigint, win_rate double"
     ),
+    "pipeline_velocity": (
+        "segment string, entry_quarter date, stage_name string, deals bigint, avg_days double, "
+        "median_days double, still_in_stage bigint"
+    ),
+    "open_deals_bridge": (
+        "quarter_start date, quarter_end date, opening_usd decimal(38,8), created_usd decimal(38,8), "
+        "won_usd decimal(38,8), lost_usd decimal(38,8), ending_usd decimal(38,8), opening_deals bigint, "
+        "created_deals bigint, won_deals bigint, lost_deals bigint, ending_deals bigint"
+    ),
+    "crm_billing_reconciliation": (
+        "subscription_id string, opportunity_id string, status string, arr decimal(18,2), "
+        "arr_currency string, amount decimal(18,2), amount_currency string"
+    ),
+    "audit_findings": "issue string, record_id string, affected_rows bigint",
 }

@@ -37,7 +37,7 @@ class WordIds(dict):
     entries are not worth keeping apart: a full table starts anew.
     """
 
-    ENTRIES = 500_000
+    ENTRIES = 100_000    # of at most 32 characters each: about 20 MB in every worker
 
     def __init__(self, tokenizer_path: str):
         from tokenizers import Tokenizer, pre_tokenizers

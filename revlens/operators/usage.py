@@ -71,7 +71,10 @@ def _window_stats(daily: DataFrame, windows: dict, group_cols: Sequence[str] = (
         aggs += [F.avg(F.when(inside, F.col("events"))).alias(f"{name}_mean"),
                  F.sum(F.when(inside, F.col("events"))).alias(f"{name}_sum"),
                  F.count_if(inside).alias(f"{name}_days")]
-    return daily.groupBy(*group_cols).agg(*aggs) if group_cols else daily.agg(*aggs)
+    if group_cols:
+        return daily.groupBy(*group_cols).agg(*aggs)
+    first, last = min(s for s, _ in windows.values()), max(e for _, e in windows.values())
+    return daily.filter(F.col("event_date").between(F.lit(first), F.lit(last))).agg(*aggs)       # so that only these days are read
 
 
 def capture_loss(daily: DataFrame, pre: tuple = DEFAULTS.capture_pre, incident: tuple = DEFAULTS.capture_incident,

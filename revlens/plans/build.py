@@ -22,24 +22,28 @@ from revlens.plans import jobs
 from revlens.plans.schemas import SCHEMAS
 from revlens.plans.warehouse import Warehouse
 from revlens.session import materialize
-from revlens.sources import sinks
-from revlens.sources.ingestion import ingestion_log, land_sources
+from revlens.sources import publication, sinks
+from revlens.sources.ingestion import ingestion_log
+from revlens.sources.landing import land_delivered
 
 
 def warehouse_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                     as_of: date = DEFAULTS.as_of, enforce: bool = False) -> DataFrame:
     """Build the warehouse as of the cut-off.
 
-    Lands every source with its schema and writes the ingestion log; writes
-    the staged and curated tables, the marts and the audit; then runs every
-    table contract against what was written and reports them. With
-    `enforce=True` the run fails once, listing every failed contract, after
-    the report is written. Returns the contract report.
+    Lands every source from the files in `tables_dir` and writes the ingestion
+    log; writes the staged and curated tables, the marts and the audit into a
+    folder of this build; then runs every table contract against what was
+    written and reports them. Only then is the build published: until that
+    moment readers of `out_dir` see the previous one. With `enforce=True` a build
+    that breaks a contract fails once, listing every failed contract, and is not
+    published. Returns the contract report.
     """
-    out = sinks.output_folder(spark, out_dir, "warehouse")
-    land_sources(spark, tables_dir, os.path.join(out, "raw"))
-    sinks.write_table(ingestion_log(spark, tables_dir), os.path.join(out, "ingestion_log"))
-    w = Warehouse(spark, os.path.join(out, "raw"), as_of)
+    home = sinks.output_folder(spark, out_dir, "warehouse")
+    out = publication.new_build(home)
+    raw = land_delivered(spark, tables_dir, os.path.join(home, "raw"))
+    sinks.write_table(ingestion_log(raw), os.path.join(out, "ingestion_log"))
+    w = Warehouse(spark, tables_dir, as_of, raw=raw)
     t = {}
 
     def publish(name: str, df: DataFrame, partition_by=None, spread_by=None) -> None:
@@ -105,6 +109,7 @@ def warehouse_build(spark: SparkSession, tables_dir: str, out_dir: str | None =
     written = spark.read.parquet(t["contract_report"]).orderBy("check_name")
     if enforce:
         checks.enforce_contracts(written)
+    publication.publish(spark, home, out)
     return written
 
 

@@ -269,12 +269,12 @@ def health_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _out("health_monthly", hl.health_monthly(Warehouse(spark, tables_dir).health))
 
 
-def account_360(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of) -> DataFrame:
-    return _out("account_360", Warehouse(spark, tables_dir, as_of).account_360)
+def account_360(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of, published: str | None = None) -> DataFrame:
+    return _out("account_360", Warehouse(spark, tables_dir, as_of, published=published).account_360)
 
 
-def reengagement_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = Warehouse(spark, tables_dir)
+def reengagement_candidates(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    w = Warehouse(spark, tables_dir, published=published)
     return _out("reengagement_candidates", account_view.reengagement_candidates(w.account_360))
 
 
@@ -295,29 +295,30 @@ def crm_billing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # ---------------------------------------------------------------- usage
-def usage_account_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _out("usage_account_monthly", Warehouse(spark, tables_dir).usage_monthly)
+# With `published`, the output folder of a warehouse build, these read its events and only the dates they need.
+def usage_account_monthly(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    return _out("usage_account_monthly", Warehouse(spark, tables_dir, published=published).usage_monthly)
 
 
-def engagement_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _out("engagement_daily", Warehouse(spark, tables_dir).daily)
+def engagement_daily(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    return _out("engagement_daily", Warehouse(spark, tables_dir, published=published).daily)
 
 
-def engagement_daily_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = Warehouse(spark, tables_dir)
+def engagement_daily_approx(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    w = Warehouse(spark, tables_dir, published=published)
     return _out("engagement_daily_approx", usage.engagement_daily_approx(w.current_events))
 
 
-def usage_run_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _out("usage_run_rate", Warehouse(spark, tables_dir).run_rate)
+def usage_run_rate(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    return _out("usage_run_rate", Warehouse(spark, tables_dir, published=published).run_rate)
 
 
-def capture_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _out("capture_loss", usage.capture_loss(Warehouse(spark, tables_dir).daily))
+def capture_loss(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    return _out("capture_loss", usage.capture_loss(Warehouse(spark, tables_dir, published=published).daily))
 
 
-def incident_loss_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    w = Warehouse(spark, tables_dir)
+def incident_loss_by_group(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:
+    w = Warehouse(spark, tables_dir, published=published)
     return _out("incident_loss_by_group", usage.incident_loss_by_group(w.current_events, w.accounts_clean))
 
 

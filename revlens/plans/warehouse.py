@@ -18,15 +18,24 @@ from revlens.operators import deals, revenue, staging, terms, usage
 from revlens.operators import accounts as acct
 from revlens.operators import health as hl
 from revlens.sources import api_pages
+from revlens.sources.publication import published_table
 from revlens.sources.tables import RawTables
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of):
+    """Tables staged from the landed sources in `tables_dir`, or from `raw`.
+
+    With `published`, the output folder of a warehouse build, usage events come
+    from its table, which is deduplicated and partitioned by date.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of, raw: RawTables | None = None,
+                 published: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
         self.as_of = as_of
-        self.raw = RawTables(spark, tables_dir)
+        self.raw = raw or RawTables(spark, tables_dir)
+        self.published = published
 
     # staging
     @cached_property
@@ -63,6 +72,8 @@ class Warehouse:
 
     @cached_property
     def events(self) -> DataFrame:
+        if self.published:
+            return published_table(self.spark, self.published, "stg_usage_events")
         return staging.dedupe_events(self.raw.product_usage_events, self.as_of)
 
     @cached_property

@@ -72,16 +72,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """Lazy access to the landed sources under one folder."""
+    """Lazy access to the landed sources under one folder, or at the given `paths`."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, paths: dict[str, str] | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.paths = paths or {}
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in RAW_SCHEMAS and name not in PLANNING_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.tables_dir, name)
+            self._cache[name] = (self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.paths[name]) if name in self.paths
+                                 else read_table(self.spark, self.tables_dir, name))
         return self._cache[name]

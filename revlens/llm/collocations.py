@@ -101,51 +101,69 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _slots(keys: np.ndarray) -> np.ndarray:
-    return (keys >> _U(64 - FILTER_BITS)).astype(np.int64)
+    return keys >> _U(64 - FILTER_BITS)
 
 
 def _holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key may belong to the filter; true for all that do."""
     slot = _slots(keys)
-    return (bits[slot >> 6] >> (slot & 63)) & 1 == 1
+    return (bits[slot >> _U(3)] >> (slot & _U(7)).astype(np.uint8)) & 1 == 1
+
+
+def _count_slots(keys_of: Callable[[Words], np.ndarray]) -> Callable:
+    """Occurrences of keys by slot, packed: one row for each segment of 65536 slots, with the places used there and their counts."""
+    def merged(waiting: list[np.ndarray]) -> pa.RecordBatch:
+        slots = np.sort(np.concatenate(waiting))
+        first = np.flatnonzero(np.append(True, slots[1:] != slots[:-1]))
+        counts, slots = np.diff(np.append(first, len(slots))).astype(np.uint32), slots[first]
+        segment = slots >> _U(16)
+        cut = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
+        ends = np.append(cut[1:], len(slots))
+        places = slots.astype(np.uint16)
+        return pa.RecordBatch.from_pydict({
+            "segment": pa.array(segment[cut].astype(np.int64)),
+            "places": pa.array([places[a:b].tobytes() for a, b in zip(cut, ends, strict=True)], pa.binary()),
+            "counts": pa.array([counts[a:b].tobytes() for a, b in zip(cut, ends, strict=True)], pa.binary())})
 
-
-def _as_filter(slots: DataFrame) -> np.ndarray:
-    """Bits of a filter from its distinct slots; at most 2**21 numbers come to the driver."""
-    words = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 64).cast("int"))).alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    bits[words.column("at").to_numpy()] = words.column("bits").to_numpy()
-    return bits
-
-
-def _slots_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words in _blocks(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(_slots(words.keys))], names=["slot"])
-
-
-def _count_pairs(frequent) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
-
-        def merged() -> pa.RecordBatch:
-            slots = np.sort(np.concatenate(waiting))
-            first = np.flatnonzero(np.append(True, slots[1:] != slots[:-1])[:len(slots)])
-            return pa.RecordBatch.from_arrays([pa.array(slots[first]), pa.array(np.diff(np.append(first, len(slots))))], names=["slot", "n"])
-
         for words in _blocks(batches):
-            known = _holds(frequent.value, words.keys)
-            waiting.append(_slots(words.pair_keys[words.next_in_piece & known & np.roll(known, -1)]))
+            waiting.append(_slots(keys_of(words)))
             size += len(waiting[-1])
             if size > 1 << 22:
-                yield merged()
+                yield merged(waiting)
                 waiting, size = [], 0
         if size:
-            yield merged()
+            yield merged(waiting)
 
     return count
 
 
+def frequent_keys(texts: DataFrame, keys_of: Callable[[Words], np.ndarray], least: int) -> np.ndarray:
+    """Filter of the keys that occur at least `least` times in `texts` (`lang`, `text` as bytes).
+
+    Slots are counted, so a rare key that shares its slot may pass too. The
+    driver gets the filter alone, 2**FILTER_BITS bits.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for segment, places, counts in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                sums = total.setdefault(segment, np.zeros(1 << 16, np.uint32))
+                at = np.frombuffer(places, np.uint16)
+                sums[at] = np.minimum(sums[at] + np.minimum(np.frombuffer(counts, np.uint32), least), least)
+        for segment, sums in total.items():
+            yield pa.RecordBatch.from_pydict({"segment": pa.array([segment], pa.int64()),
+                                              "bits": pa.array([np.packbits(sums >= least, bitorder="little").tobytes()], pa.binary())})
+
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = texts.mapInArrow(_count_slots(keys_of), "segment long, places binary, counts binary").repartition(parts, "segment")
+    bits = np.zeros((1 << (FILTER_BITS - 16), 1 << 13), np.uint8)
+    for row in counted.mapInArrow(add, "segment long, bits binary").toArrow().to_pylist():
+        bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
 def cut_runs(linked: np.ndarray, triggers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Chunks of all runs of two words or more, as first word, end, and number of words in which phrases count for the chunk.
 
@@ -184,10 +202,14 @@ def count_phrases(documents: DataFrame, least: int = LEAST) -> tuple[DataFrame,
         F.sum("n").alias("f")), "words")
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     common = words.where(F.col("f") >= least)
-    frequent_words = spark.sparkContext.broadcast(_as_filter(common.select("lang", F.col("phrase").cast("binary").alias("text")).mapInArrow(
-        _slots_of_words, "slot long")))
-    pairs = texts.mapInArrow(_count_pairs(frequent_words), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    frequent_pairs = spark.sparkContext.broadcast(_as_filter(pairs.where(F.col("n") >= least)))
+    frequent_words = spark.sparkContext.broadcast(frequent_keys(
+        common.select("lang", F.col("phrase").cast("binary").alias("text")), lambda w: w.keys, 1))
+
+    def pairs_of(w: Words) -> np.ndarray:
+        known = _holds(frequent_words.value, w.keys)
+        return w.pair_keys[w.next_in_piece & known & np.roll(known, -1)]
+
+    frequent_pairs = spark.sparkContext.broadcast(frequent_keys(texts, pairs_of, least))
 
     dictionary = texts.mapInArrow(_parse(frequent_pairs), "lang string, chunk string, owned int").groupBy("lang", "chunk", "owned").agg(
         F.count("*").alias("n")).withColumn("words", F.split("chunk", "[ \\t]+"))
@@ -235,6 +257,11 @@ def collocations(documents: DataFrame, least: int = LEAST, top: int = TOP) -> Da
     # Whole-number division of 38-digit numbers; a long would overflow, a double would round.
     score = F.call_function("div", F.lit(1000).cast("decimal(4,0)") * whole["a"] * whole["n"], whole["l"] * whole["r"])
     lowest = scored.withColumn("score", score).groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    return lowest.withColumn("rank", rank).where(F.col("rank") <= top).select(
+    # The best of each share come first, so that no task sorts all phrases of a language.
+    shares = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lowest = lowest.withColumn("share", F.pmod(F.xxhash64("phrase"), F.lit(shares)))
+    for group in (["lang", "share"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
+        lowest = lowest.withColumn("rank", rank).where(F.col("rank") <= top)
+    return lowest.select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")

@@ -657,6 +657,12 @@ def forecast_backtest_from(run: ForecastRun) -> DataFrame:
     return fc.forecast_backtest(run.scored("holdout"), current, run.model.training_rows)
 
 
+def forecast_rolling_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from revlens.operators import forecast as fc
+    dates = [*DEFAULTS.train_dates, DEFAULTS.holdout_date]
+    return _out("forecast_rolling_backtest", fc.rolling_backtest(ForecastRun(spark, tables_dir).features, dates))
+
+
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _out("forecast_backtest", forecast_backtest_from(ForecastRun(spark, tables_dir)))
 

@@ -401,4 +401,8 @@ SCHEMAS = {
         "arr_currency string, amount decimal(18,2), amount_currency string"
     ),
     "audit_findings": "issue string, record_id string, affected_rows bigint",
+    "forecast_rolling_backtest": (
+        "snapshot_date date, training_rows bigint, scored_rows bigint, expected_bookings_usd double, "
+        "actual_bookings_usd double, error_pct double, roc_auc double, brier_score double"
+    ),
 }

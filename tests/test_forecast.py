@@ -54,3 +54,22 @@ def test_interval_is_partition_independent_and_close_to_exact(spark):
 def test_metrics_run_on_holdout(spark, data_root, name):
     r = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001")).collect()
     assert len(r) == 1
+
+
+def test_last_rolling_backtest_is_the_backtest(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    rows = jobs.forecast_rolling_backtest(spark, tables).collect()
+    assert len(rows) == 7 and [r["training_rows"] for r in rows] == sorted(r["training_rows"] for r in rows)
+    last, back = rows[-1], jobs.forecast_backtest(spark, tables).first()
+    assert (last["training_rows"], last["scored_rows"]) == (back["training_rows"], back["holdout_rows"])
+    assert last["expected_bookings_usd"] == pytest.approx(back["holdout_expected_bookings_usd"])
+    assert last["actual_bookings_usd"] == pytest.approx(back["holdout_actual_bookings_usd"])
+    assert last["roc_auc"] == pytest.approx(jobs.roc_auc(spark, tables).first()["roc_auc"])
+
+
+def test_without_both_outcomes_there_is_no_model(spark):
+    from datetime import date
+    days = [date(2025, 3, 31), date(2025, 6, 30)]
+    rows = [(d, False, 10.0, 0.0) for d in days]
+    got = forecast.rolling_backtest(spark.createDataFrame(rows, "snapshot_date date, won_92d boolean, amount_usd double, won_amount_92d double"), days).collect()
+    assert [tuple(r) for r in got] == [(days[1], 1, 1, None, 0.0, None, None, None)]

@@ -19,7 +19,7 @@ from revlens.functions import double_ratio, one_row, utc_date
 from revlens.operators import fx as fxops
 
 DEAL_COLUMNS = [
-    "opportunity_id", "account_id", "opportunity_type", "amount", "currency", "created_date", "close_date",
+    "opportunity_id", "account_id", "owner_user_id", "opportunity_type", "amount", "currency", "created_date", "close_date",
     "stage_name", "is_closed", "is_won", "lead_source", "is_monetary_valid",
 ]
 
@@ -242,6 +242,18 @@ def headline_metrics(active: DataFrame, enriched: DataFrame, as_of: date = DEFAU
     )
 
 
+def owner_results(enriched: DataFrame, as_of: date = DEFAULTS.as_of,
+                  bookings_window: tuple[date, date] = DEFAULTS.bookings_window,
+                  win_rate_window: tuple[date, date] = DEFAULTS.win_rate_window) -> DataFrame:
+    """Bookings, decisions and open growth deals of every deal owner."""
+    booked, decided, still_open = _is_booking(*bookings_window), _is_decision(*win_rate_window), _is_open(as_of)
+    return enriched.where("owner_user_id is not null").groupBy("owner_user_id").agg(
+        F.sum(F.when(booked, F.col("amount_usd_at_close"))).alias("new_business_won_usd"),
+        F.count_if(decided & F.col("is_won")).alias("wins"), F.count_if(decided).alias("decisions"),
+        F.sum(F.when(still_open, F.col("amount_usd_asof"))).alias("open_pipeline_usd"),
+        F.count_if(still_open).alias("open_deals"))
+
+
 def sales_cycle_days(enriched: DataFrame, start: date = DEFAULTS.win_rate_window[0],
                      end: date = DEFAULTS.win_rate_window[1]) -> DataFrame:
     """Mean and median days from creation to close of won New Business in [start, end]."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.config import DEFAULTS, GROWTH_TYPES
 from revlens.functions import conform
-from revlens.operators import account_view, checks, deals, findings, funnel_flow, quality, reconciliation, renewals, revenue, staging, usage
+from revlens.operators import account_view, checks, deals, findings, funnel_flow, quality, reconciliation, renewals, revenue, staging, teams, usage
 from revlens.operators import accounts as acct
 from revlens.operators import fx as fxops
 from revlens.operators import health as hl
@@ -294,6 +294,14 @@ def crm_billing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     return _out("crm_billing_reconciliation", reconciliation.crm_billing_reconciliation(w.opportunities, w.subscriptions))
 
 
+def sales_team_scorecard(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of,
+                         bookings_window: tuple[date, date] = DEFAULTS.bookings_window,
+                         win_rate_window: tuple[date, date] = DEFAULTS.win_rate_window) -> DataFrame:
+    w = Warehouse(spark, tables_dir, as_of)
+    results = deals.owner_results(w.enriched, as_of, bookings_window, win_rate_window)
+    return _out("sales_team_scorecard", teams.sales_team_scorecard(w.users, results))
+
+
 # ---------------------------------------------------------------- usage
 # With `published`, the output folder of a warehouse build, these read its events and only the dates they need.
 def usage_account_monthly(spark: SparkSession, tables_dir: str, published: str | None = None) -> DataFrame:

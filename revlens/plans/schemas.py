@@ -391,6 +391,10 @@ SCHEMAS = {
         "segment string, entry_quarter date, stage_name string, deals bigint, avg_days double, "
         "median_days double, still_in_stage bigint"
     ),
+    "sales_team_scorecard": (
+        "manager_user_id string, full_name string, team_size bigint, new_business_won_usd decimal(38,8), wins bigint, "
+        "decisions bigint, win_rate double, open_pipeline_usd decimal(38,8), open_deals bigint"
+    ),
     "open_deals_bridge": (
         "quarter_start date, quarter_end date, opening_usd decimal(38,8), created_usd decimal(38,8), "
         "won_usd decimal(38,8), lost_usd decimal(38,8), ending_usd decimal(38,8), opening_deals bigint, "

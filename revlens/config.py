@@ -44,6 +44,7 @@ class Defaults:
     reengagement_ratio: float = 0.80
     reengagement_risks: tuple = ("High", "Medium")
     reengagement_days: int = 180
+    backtest_months: tuple = (date(2025, 6, 30), date(2025, 12, 31))
     capture_pre: tuple = (date(2026, 3, 1), date(2026, 3, 9))
     capture_incident: tuple = (date(2026, 3, 10), date(2026, 3, 31))
     capture_post: tuple = (date(2026, 4, 1), date(2026, 4, 9))

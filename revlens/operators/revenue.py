@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.config import DEFAULTS
@@ -184,17 +184,21 @@ def arr_bridge_by_segment(movement: DataFrame, accounts: DataFrame) -> DataFrame
             .withColumn("net_new_arr", F.col("ending_arr_usd") - F.col("opening_arr_usd")))
 
 
-def retention_rates(movement: DataFrame) -> DataFrame:
-    """Gross and net revenue retention per period (NULL when opening ARR is 0)."""
+def retention_rates(movement: DataFrame, by: Sequence[str] = ("period_start", "period_end"), **more: Column) -> DataFrame:
+    """Gross and net revenue retention per period (NULL when opening ARR is 0).
+
+    `by` names the columns that form a row, `more` further aggregates to return.
+    """
     s = F.col("opening_arr_usd")
-    agg = (movement.groupBy("period_start", "period_end")
+    agg = (movement.groupBy(*by)
            .agg(F.sum(s).alias("opening_arr_usd"),
                 F.sum("contraction_arr").alias("_contraction"), F.sum("churn_arr").alias("_churn"),
-                F.sum(F.when(s > 0, F.col("ending_arr_usd"))).alias("_cohort_end")))
+                F.sum(F.when(s > 0, F.col("ending_arr_usd"))).alias("_cohort_end"),
+                *[c.alias(name) for name, c in more.items()]))
     return agg.select(
-        "period_start", "period_end", "opening_arr_usd",
+        *by, "opening_arr_usd",
         double_ratio(F.col("opening_arr_usd") - F.col("_contraction") - F.col("_churn"), "opening_arr_usd").alias("grr"),
-        double_ratio(F.coalesce("_cohort_end", F.lit(0)), "opening_arr_usd").alias("nrr"),
+        double_ratio(F.coalesce("_cohort_end", F.lit(0)), "opening_arr_usd").alias("nrr"), *more,
     )
 
 

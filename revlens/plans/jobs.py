@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from revlens.config import DEFAULTS, GROWTH_TYPES
 from revlens.functions import conform
-from revlens.operators import account_view, checks, deals, findings, funnel_flow, quality, reconciliation, renewals, revenue, staging, teams, usage
+from revlens.operators import (account_view, checks, customers, deals, findings, funnel_flow, outlook, quality, reconciliation, renewals, revenue, staging,
+                               teams, usage)
 from revlens.operators import accounts as acct
 from revlens.operators import fx as fxops
 from revlens.operators import health as hl
@@ -126,6 +127,25 @@ def arr_cohort_retention(spark: SparkSession, tables_dir: str, as_of: date = DEF
     return _out("arr_cohort_retention", renewals.arr_cohort_retention(w.terms, w.fx, as_of))
 
 
+def arr_reconciliation(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of) -> DataFrame:
+    w = Warehouse(spark, tables_dir, as_of)
+    return _out("arr_reconciliation", reconciliation.arr_reconciliation(w.terms, w.fx, as_of))
+
+
+def customer_definition_impact(spark: SparkSession, tables_dir: str, periods=DEFAULTS.periods) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    boundary = revenue.boundary_arr(w.terms, w.fx, periods)
+    return _out("customer_definition_impact", customers.customer_definition_impact(
+        boundary, w.hierarchy, customers.connected_companies(w.accounts_clean)))
+
+
+def reengagement_backtest(spark: SparkSession, tables_dir: str, first: date = DEFAULTS.backtest_months[0],
+                          last: date = DEFAULTS.backtest_months[1]) -> DataFrame:
+    w = Warehouse(spark, tables_dir)
+    return _out("reengagement_backtest", outlook.reengagement_backtest(
+        w.terms, w.fx, w.usage_monthly, w.health, revenue.month_ends(first, last)))
+
+
 def arr_stale_rate_fallback(spark: SparkSession, tables_dir: str, as_of: date = DEFAULTS.as_of) -> DataFrame:
     w = Warehouse(spark, tables_dir, as_of)
     return _out("arr_stale_rate_fallback", revenue.arr_stale_rate_fallback(w.terms, w.fx, as_of))

@@ -409,4 +409,24 @@ SCHEMAS = {
         "snapshot_date date, training_rows bigint, scored_rows bigint, expected_bookings_usd double, "
         "actual_bookings_usd double, error_pct double, roc_auc double, brier_score double"
     ),
+    "arr_reconciliation": (
+        "subscription_id string, account_id string, by_status boolean, by_dates boolean, signed boolean, "
+        "reason string, arr_usd decimal(38,8)"
+    ),
+    "customer_definition_impact": (
+        "period_start date, period_end date, definition string, opening_customers bigint, ending_customers bigint, "
+        "opening_arr_usd decimal(38,8), grr double, nrr double"
+    ),
+    "reengagement_backtest": (
+        "snapshot_date date, usage_fell boolean, at_risk boolean, accounts bigint, lost_accounts bigint, "
+        "opening_arr_usd decimal(38,8), ending_arr_usd decimal(38,8), nrr double"
+    ),
+    "churn_forecast": (
+        "snapshot_date date, account_id string, arr_usd decimal(38,8), p_churn double, expected_loss_usd double, "
+        "churned boolean"
+    ),
+    "usage_refresh": (
+        "account_id string, usage_month date, old_event_count bigint, new_event_count bigint, "
+        "old_active_users bigint, new_active_users bigint, old_session_count bigint, new_session_count bigint"
+    ),
 }

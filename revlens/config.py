@@ -61,6 +61,7 @@ class Defaults:
     trials: int = 50_000
     seed: int = 42
     top_k: int = 10
+    refresh_since: str = "usage/2026/06/"
     monitor_window_days: int = 7
     monitor_threshold: float = 0.5
     extra: dict = field(default_factory=dict)

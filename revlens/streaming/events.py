@@ -67,7 +67,7 @@ def stream_dedupe_events(spark: SparkSession, source_path: str, target_path: str
 
 def merge_landed_files(spark: SparkSession, landed: DataFrame, target_path: str, log_path: str,
                        as_of: date = DEFAULTS.as_of, files_per_run: int | None = None,
-                       max_runs: int | None = None) -> DataFrame:
+                       max_runs: int | None = None, after_merge=None) -> DataFrame:
     """Batch runs that merge not-yet-merged landed event files into the curated table.
 
     The merge log (`log_path`) records each merged source_file with its run
@@ -76,6 +76,8 @@ def merge_landed_files(spark: SparkSession, landed: DataFrame, target_path: str,
     lowest ingest_seq winning, then appends its log partition. A run that
     failed before logging is simply redone: its batch partitions are
     overwritten, so repeating a run changes nothing.
+    `after_merge(days, run)`, if given, runs before a run is logged, with the
+    event dates it changed.
     """
     runs = 0
     while max_runs is None or runs < max_runs:
@@ -91,8 +93,10 @@ def merge_landed_files(spark: SparkSession, landed: DataFrame, target_path: str,
         if pending.isEmpty():
             break
         lines = landed.join(pending, "source_file", "left_semi")
-        merge_first_received(staging.dedupe_events(lines, as_of), target_path, CURATED_EVENTS,
-                             "event_id", "ingest_seq", "event_date", run)
+        days = merge_first_received(staging.dedupe_events(lines, as_of), target_path, CURATED_EVENTS,
+                                    "event_id", "ingest_seq", "event_date", run)
+        if after_merge is not None:
+            after_merge(days, run)
         write_partitions(pending.withColumn("run", F.lit(run).cast("bigint")), log_path, ["run"])
         runs += 1
     return read_curated(spark, target_path, CURATED_EVENTS, "event_id", "ingest_seq")

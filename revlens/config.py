@@ -61,6 +61,9 @@ class Defaults:
     trials: int = 50_000
     seed: int = 42
     top_k: int = 10
+    churn_test_date: date = date(2025, 12, 31)
+    churn_days: int = 180
+    churn_training_months: int = 12
     refresh_since: str = "usage/2026/06/"
     monitor_window_days: int = 7
     monitor_threshold: float = 0.5

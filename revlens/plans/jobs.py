@@ -715,3 +715,10 @@ def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
 def brier_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     from revlens.operators import forecast as fc
     return _out("brier_score", fc.brier_score(ForecastRun(spark, tables_dir).scored("holdout")))
+
+
+def churn_forecast(spark: SparkSession, tables_dir: str, test: date = DEFAULTS.churn_test_date, current: date = DEFAULTS.as_of) -> DataFrame:
+    from revlens.operators import churn
+    w = Warehouse(spark, tables_dir, current)
+    months = churn.event_months(w.raw.product_usage_events)
+    return _out("churn_forecast", churn.churn_forecast(w.terms, w.fx, w.accounts_clean, months, test, current))

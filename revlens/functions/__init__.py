@@ -6,6 +6,7 @@ from revlens.functions.columns import (
     conform,
     double_ratio,
     guarded_broadcast,
+    lookup_table,
     one_row,
     text_flag,
     utc_date,

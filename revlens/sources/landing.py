@@ -68,7 +68,7 @@ def land_delivered(spark: SparkSession, folder: str, raw_dir: str) -> RawTables:
             paths[name] = known[name]["path"]
             continue
         paths[name] = os.path.join(raw_dir, f"{name}-{landing}-{uuid.uuid4().hex[:8]}")
-        conform(_read(spark, folder, name, r["format"]), RAW_SCHEMAS[name]).write.parquet(paths[name])
+        conform(_read(spark, folder, name, r["format"]), RAW_SCHEMAS[name]).write.option("compression", "zstd").parquet(paths[name])
         fresh.append((name, r["format"], r["files"], r["bytes"], r["fingerprint"], paths[name], landing))
     if fresh:
         spark.createDataFrame(fresh, LANDED).coalesce(1).write.mode("append").parquet(log)

@@ -3,10 +3,14 @@
 Without automatic broadcasts, small test tables are planned like large ones. Events built here are made up for the tests.
 """
 
+import glob
+
+import pyarrow.parquet as pq
 import pytest
 from tables import TS, event, write_tables
 
 from revlens.operators import staging
+from revlens.sources import sinks
 from revlens.sources.tables import read_table
 
 EVENTS = [event(f"E{i % 50}", "A", TS(2026, 1, 1 + i % 28), i, source=f"f{i // 20}") for i in range(60)]
@@ -31,3 +35,9 @@ def test_deduplication_does_not_shuffle_the_log(large, scratch):
     got = staging.dedupe_events(_events(large, scratch))
     assert "SortMergeJoin" not in _plan(got)
     assert sorted(r["ingest_seq"] for r in got.collect()) == list(range(50))
+
+
+def test_published_tables_are_well_compressed(spark, scratch):
+    sinks.write_table(_events(spark, f"{scratch}/in"), f"{scratch}/out")
+    parts = glob.glob(f"{scratch}/out/*.parquet")
+    assert parts and {pq.ParquetFile(p).metadata.row_group(0).column(0).compression for p in parts} == {"ZSTD"}

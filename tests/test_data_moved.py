@@ -10,6 +10,8 @@ import pytest
 from tables import TS, event, write_tables
 
 from revlens.operators import staging
+from revlens.plans import runs
+from revlens.session import checkpoint_dir
 from revlens.sources import sinks
 from revlens.sources.tables import read_table
 
@@ -41,3 +43,17 @@ def test_published_tables_are_well_compressed(spark, scratch):
     sinks.write_table(_events(spark, f"{scratch}/in"), f"{scratch}/out")
     parts = glob.glob(f"{scratch}/out/*.parquet")
     assert parts and {pq.ParquetFile(p).metadata.row_group(0).column(0).compression for p in parts} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("job", [runs.usage_events_stream_dedupe])
+def test_streamed_events_are_written_once(spark, scratch, job):
+    t = write_tables(spark, f"{scratch}/in", product_usage_events=EVENTS)
+    seen = set(_whole_events(spark))
+    assert job(spark, t, out_dir=f"{scratch}/out").count() > 0
+    assert set(_whole_events(spark)) == seen
+
+
+def _whole_events(spark):
+    """Intermediate files that hold more of an event than its keys."""
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    return [p for p in glob.glob(f"{folder}/**/*.parquet", recursive=True) if "user_email" in pq.read_schema(p).names]

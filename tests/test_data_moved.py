@@ -45,7 +45,7 @@ def test_published_tables_are_well_compressed(spark, scratch):
     assert parts and {pq.ParquetFile(p).metadata.row_group(0).column(0).compression for p in parts} == {"ZSTD"}
 
 
-@pytest.mark.parametrize("job", [runs.usage_events_stream_dedupe])
+@pytest.mark.parametrize("job", [runs.usage_events_stream_dedupe, runs.usage_completeness_monitor])
 def test_streamed_events_are_written_once(spark, scratch, job):
     t = write_tables(spark, f"{scratch}/in", product_usage_events=EVENTS)
     seen = set(_whole_events(spark))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.config import DEFAULTS
+from revlens.functions import lookup_table
 from revlens.operators import staging, usage
 from revlens.sources.tables import RAW_SCHEMAS
 from revlens.streaming.curated import merge_first_received, path_exists, read_curated, write_partitions
@@ -89,7 +90,7 @@ def merge_landed_files(spark: SparkSession, landed: DataFrame, target_path: str,
                    .join(done.select("source_file"), "source_file", "left_anti"))
         if files_per_run:
             pending = pending.orderBy("first_seq", "source_file").limit(files_per_run)
-        pending = pending.select("source_file").checkpoint(eager=True)
+        pending = lookup_table(pending.select("source_file"), "pending")
         if pending.isEmpty():
             break
         lines = landed.join(pending, "source_file", "left_semi")

@@ -14,6 +14,7 @@ from revlens.plans import runs
 from revlens.session import checkpoint_dir
 from revlens.sources import sinks
 from revlens.sources.tables import read_table
+from revlens.streaming import events as ev
 
 EVENTS = [event(f"E{i % 50}", "A", TS(2026, 1, 1 + i % 28), i, source=f"f{i // 20}") for i in range(60)]
 
@@ -57,3 +58,11 @@ def _whole_events(spark):
     """Intermediate files that hold more of an event than its keys."""
     folder = checkpoint_dir(spark).removeprefix("file:")
     return [p for p in glob.glob(f"{folder}/**/*.parquet", recursive=True) if "user_email" in pq.read_schema(p).names]
+
+
+def test_pending_files_are_looked_up_without_shuffling_the_log(large, scratch, monkeypatch):
+    plans, merge = [], ev.merge_first_received
+    monkeypatch.setattr(ev, "merge_first_received", lambda candidates, *args: plans.append(_plan(candidates)) or merge(candidates, *args))
+    got = ev.merge_landed_files(large, _events(large, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/log", files_per_run=2)
+    assert len(plans) == 2 and not any("SortMergeJoin" in p for p in plans)
+    assert sorted(r["ingest_seq"] for r in got.collect()) == list(range(50))

@@ -14,6 +14,7 @@ from revlens.plans import runs
 from revlens.session import checkpoint_dir
 from revlens.sources import sinks
 from revlens.sources.tables import read_table
+from revlens.streaming import curated
 from revlens.streaming import events as ev
 
 EVENTS = [event(f"E{i % 50}", "A", TS(2026, 1, 1 + i % 28), i, source=f"f{i // 20}") for i in range(60)]
@@ -66,3 +67,10 @@ def test_pending_files_are_looked_up_without_shuffling_the_log(large, scratch, m
     got = ev.merge_landed_files(large, _events(large, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/log", files_per_run=2)
     assert len(plans) == 2 and not any("SortMergeJoin" in p for p in plans)
     assert sorted(r["ingest_seq"] for r in got.collect()) == list(range(50))
+
+
+def test_a_later_batch_is_merged_without_shuffling_it_again(large, scratch, monkeypatch):
+    plans, write = [], curated.write_partitions
+    monkeypatch.setattr(curated, "write_partitions", lambda df, *args: plans.append(_plan(df)) or write(df, *args))
+    ev.merge_landed_files(large, _events(large, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/log", files_per_run=2)
+    assert len(plans) == 3 and not any("SortMergeJoin" in p for p in plans)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from revlens.config import DEFAULTS
 from revlens.operators import usage
+from revlens.session import SMALL_TASKS, session_settings
 from revlens.streaming.curated import path_exists, read_curated, write_partitions
 from revlens.streaming.events import CURATED_EVENTS, merge_landed_files
 
@@ -59,7 +60,8 @@ def refresh_usage(spark: SparkSession, landed: DataFrame, home: str, as_of: date
         counted = usage.usage_account_monthly(current).unionByName(emptied, allowMissingColumns=True)
         write_partitions(counted.withColumn("run", F.lit(run).cast("bigint")), os.path.join(home, "monthly_usage"), ["run", "usage_month"], ("account_id",))
 
-    merge_landed_files(spark, landed, events, os.path.join(home, "merged_files"), as_of, files_per_run, after_merge=recount)
+    with session_settings(spark, SMALL_TASKS):
+        merge_landed_files(spark, landed, events, os.path.join(home, "merged_files"), as_of, files_per_run, after_merge=recount)
 
 
 def usage_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from tables import D, TS, event, write_tables
 
 from revlens.plans import jobs, runs
+from revlens.session import SMALL_TASKS
 from revlens.sources.tables import read_table
 from revlens.streaming import monthly_usage as mu
 
@@ -58,6 +59,23 @@ def test_a_run_that_fails_before_its_log_entry_is_not_seen(spark, data_root, scr
     assert _rows(mu.published_usage(spark, scratch)) == _rows(jobs.usage_account_monthly(spark, t))
 
 
+def test_months_are_counted_in_small_tasks(spark, data_root, scratch, monkeypatch):
+    landed = read_table(spark, os.path.join(data_root, "sf0.001"), "product_usage_events")
+    usual = {k: spark.conf.get(k) for k in SMALL_TASKS}
+    monkeypatch.setitem(SMALL_TASKS, "spark.sql.files.maxPartitionBytes", "64k")
+    count, tasks = mu.usage.usage_account_monthly, []
+
+    def counted(events):
+        tasks.append(events.rdd.getNumPartitions())
+        return count(events)
+
+    monkeypatch.setattr(mu.usage, "usage_account_monthly", counted)
+    mu.refresh_usage(spark, landed, scratch)
+    files = len(spark.read.parquet(os.path.join(scratch, "events")).inputFiles())
+    assert tasks == [files]        # at this size no task reads two files
+    assert {k: spark.conf.get(k) for k in SMALL_TASKS} == usual
+
+
 def test_no_files_publish_nothing(spark, scratch):
     t = write_tables(spark, os.path.join(scratch, "in"))
     assert runs.usage_refresh(spark, t, out_dir=os.path.join(scratch, "out")).count() == 0

@@ -15,10 +15,11 @@ import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +31,18 @@ GROUP = 20_000           # pieces packed in one task
 
 
 class WordIds(dict):
-    """Token ids, as bytes, of the space-separated parts of texts.
+    """Token ids, as bytes, of words in lower case and of other parts of texts.
 
-    The vocabulary joins no characters across white space, so a text's ids are
-    those of its parts in order, and common parts are encoded once. The oldest
-    entries are not worth keeping apart: a full table starts anew.
+    The vocabulary joins no characters across white space, nor letters with
+    what follows them, and ignores case. So a text's ids are those of its words
+    and punctuation in order, and each of these is encoded once for many texts.
+    The oldest entries are not worth keeping apart: a full table starts anew.
     """
 
-    ENTRIES = 100_000    # of at most 32 characters each: about 20 MB in every worker
+    ENTRIES = 200_000    # of at most 32 characters each: about 40 MB in every worker
+    TEXT_BYTES = 4 << 20    # of texts split at a time
+    # One run of Latin letters, whose lower case goes straight to the merge table, and punctuation.
+    WORD = r"^(?P<word>[A-Za-zªµºÀ-ÖØ-öø-ÿ]+)(?P<rest>[!-/:-@\[-`{-~]*)$"
 
     def __init__(self, tokenizer_path: str):
         from tokenizers import Tokenizer, pre_tokenizers
@@ -45,34 +50,49 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.model = self.tokenizer.model
-        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.accented = {code: as_bytes.pre_tokenize_str(chr(code))[0][0] for code in range(128, 256)}
 
     def __missing__(self, part: str) -> bytes:
         if not part:
             return b""
-        bare = part[:-1]
-        if part[-1] in ".,!?;:" and bare.isalpha() and self._plain(bare):
-            ids = self[bare] + self[part[-1]]
-        elif part.isalpha() and self._plain(part):
-            # One run of Latin letters: its lower case goes straight to the merge table.
-            word = self.as_bytes.pre_tokenize_str(part.lower())[0][0] if not part.isascii() else part.lower()
-            ids = struct.pack(f"<{len(t := self.model.tokenize(word))}I", *[x.id for x in t])
+        if part.isalpha() and part.islower() and (part.isascii() or max(part) <= "ÿ"):
+            t = [x.id for x in self.model.tokenize(part if part.isascii() else part.translate(self.accented))]
         else:
             t = self.tokenizer.encode(part, add_special_tokens=False).ids
-            ids = struct.pack(f"<{len(t)}I", *t)
+        ids = struct.pack(f"<{len(t)}I", *t)
         if len(part) <= 32:
             if len(self) >= self.ENTRIES:
                 self.clear()
             self[part] = ids
         return ids
 
-    @staticmethod
-    def _plain(word: str) -> bool:
-        return word.isascii() or max(word) <= "ÿ"
-
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        return next(self.encode_all(pa.array([text])))
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of every text in order; NULL has none."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        block = np.cumsum(pc.binary_length(texts).to_numpy()) // self.TEXT_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+        for start, end in pairwise(edges):
+            for ids in self._encode_block(texts[start:end]):
+                yield ids.as_py()
+
+    def _encode_block(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts)
+        parts = split.flatten().dictionary_encode()
+        word, rest = pc.extract_regex(parts.dictionary, self.WORD).flatten()
+        word = pc.coalesce(pc.utf8_lower(word), parts.dictionary)
+        nothing = pa.scalar(b"", pa.large_binary())
+        ids = pc.binary_join_element_wise(self._look_up(word), self._look_up(rest.fill_null("")), nothing)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(parts.indices)), nothing)
+
+    def _look_up(self, parts: pa.Array) -> pa.Array:
+        parts = parts.dictionary_encode()
+        ids = [self[part] for part in parts.dictionary.to_numpy(zero_copy_only=False)]
+        return pa.array(ids, pa.large_binary()).take(parts.indices)
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY,
@@ -90,8 +110,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str | None = None, capaci
         words, end, step = WordIds(path), struct.pack("<I", END_ID), 4 * capacity
         for batch in batches:
             rows = {name: [] for name in ("row", "piece", "start", "length", "ids_crc32", "ids")}
-            for row, text in enumerate(batch.column("text")):
-                data = words.encode(text.as_py() or "") + end
+            for row, text_ids in enumerate(words.encode_all(batch.column("text"))):
+                data = text_ids + end
                 for piece, at in enumerate(range(0, len(data), step)):
                     ids = data[at:at + step]
                     for name, value in zip(rows, (row, piece, at // 4, len(ids) // 4, zlib.crc32(ids), ids if keep_ids else None), strict=True):
